@@ -115,7 +115,8 @@ def convert(amount: str, currency: str, rates_col: str = "rates") -> tuple[Colum
 
     A null or empty currency is EUR; codes are upper-cased, not trimmed; EUR
     passes through.  A null amount, or a missing or zero rate, gives null.
-    The reported rate is looked up on the raw code and falls back to 1.0.
+    The reported rate is looked up on the raw code; a missing or zero rate
+    reports 1.0.
     """
     cur = F.col(currency)
     amt = F.col(amount)
@@ -123,7 +124,8 @@ def convert(amount: str, currency: str, rates_col: str = "rates") -> tuple[Colum
     is_eur = cur.isNull() | (cur == "") | (F.upper(cur) == "EUR")
     rate_u = F.when(cur.isNotNull(), F.try_element_at(m, F.upper(cur)))
     amount_eur = F.when(is_eur, amt).otherwise(F.try_divide(amt, F.when(rate_u != 0, rate_u)))
-    fx_rate = F.coalesce(F.when(cur.isNotNull(), F.try_element_at(m, cur)), F.lit(1.0))
+    rate_raw = F.when(cur.isNotNull(), F.try_element_at(m, cur))
+    fx_rate = F.coalesce(F.when(rate_raw != 0, rate_raw), F.lit(1.0))
     return amount_eur, fx_rate
 
 

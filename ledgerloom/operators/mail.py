@@ -29,6 +29,9 @@ ATTACHMENT_KEY = ["mailbox", "message_id", "attachment_id"]
 # Text values of an attachment flag that count as true.
 TRUE_FLAGS = ("true", "1", "yes", "y")
 
+# Well-formed base64 text: whole 4-character groups, padding only at the end.
+BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+
 # Characters Python's ``re.escape`` escapes; the same escaping is valid in Java.
 _ESCAPED = r"([()\[\]{}?*+\-|^$\\.&~# \t\n\r\x0B\f])"
 
@@ -94,8 +97,9 @@ def extract_attachments(attachments: DataFrame) -> DataFrame:
         .when(kind == "reference", F.concat(F.lit("reference-"), aid, F.lit(".txt")))
         .otherwise(F.concat(F.lit("unknown-"), aid, F.lit(".json")))
     )
+    b64 = F.regexp_replace(F.col("content_bytes"), r"\s+", "")
     content = (
-        F.when(kind == "file", F.try_to_binary(F.col("content_bytes"), F.lit("base64")))
+        F.when((kind == "file") & b64.rlike(BASE64_TEXT), F.try_to_binary(b64, F.lit("base64")))
         .when(kind == "item", F.encode(F.col("item_json"), "UTF-8"))
         .when(kind == "reference", F.encode(F.coalesce("source_url", "content_location"), "UTF-8"))
         .otherwise(F.lit(None).cast("binary"))

@@ -460,11 +460,13 @@ def history_merge(spark: SparkSession, root: str, start=None, end=None) -> DataF
 
 
 # Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+# NaN closes are recognized by their text, which also covers NaN bit patterns
+# that DuckDB's isnan does not report.
 
 FX_QUOTES_NORMALIZE_SQL = """
 SELECT quote_date AS rate_date, substr(upper(ticker), 4, 3) AS currency, close AS rate
 FROM fx_quotes
-WHERE length(ticker) >= 6 AND upper(ticker) LIKE 'EUR%' AND close IS NOT NULL AND NOT isnan(close)
+WHERE length(ticker) >= 6 AND upper(ticker) LIKE 'EUR%' AND close IS NOT NULL AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%'
 UNION ALL
 SELECT DISTINCT quote_date, 'EUR', 1.0 FROM fx_quotes
 """
@@ -472,9 +474,9 @@ SELECT DISTINCT quote_date, 'EUR', 1.0 FROM fx_quotes
 FX_SNAPSHOT_CHECK_SQL = """
 SELECT quote_date,
        CAST(count(DISTINCT CASE WHEN ticker IN ('EURUSD=X','EURCHF=X','EURGBP=X','EURJPY=X','EURAUD=X')
-                                 AND close IS NOT NULL AND NOT isnan(close) THEN ticker END) AS INTEGER) AS valid_pairs,
+                                 AND close IS NOT NULL AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%' THEN ticker END) AS INTEGER) AS valid_pairs,
        count(DISTINCT CASE WHEN ticker IN ('EURUSD=X','EURCHF=X','EURGBP=X','EURJPY=X','EURAUD=X')
-                            AND close IS NOT NULL AND NOT isnan(close) THEN ticker END) = 5 AS usable
+                            AND close IS NOT NULL AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%' THEN ticker END) = 5 AS usable
 FROM fx_quotes GROUP BY quote_date
 """
 
@@ -487,7 +489,7 @@ WITH days AS (
 ), pairs AS (
   SELECT * FROM (VALUES ('EURUSD=X'), ('EURCHF=X'), ('EURGBP=X'), ('EURJPY=X'), ('EURAUD=X')) p(ticker)
 ), seen AS (
-  SELECT quote_date, ticker, count(*) FILTER (WHERE close IS NOT NULL AND NOT isnan(close)) AS valid
+  SELECT quote_date, ticker, count(*) FILTER (WHERE close IS NOT NULL AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%') AS valid
   FROM fx_quotes GROUP BY ALL
 )
 SELECT d.quote_date, p.ticker, CASE WHEN s.valid IS NULL THEN 'missing' ELSE 'nan' END AS reason
