@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,20 +190,15 @@ def _word_pattern(words: Column) -> Column:
     return F.array_join(escaped, "|")
 
 
-@F.pandas_udf(T.BooleanType())
-def regex_is_valid(patterns: pd.Series) -> pd.Series:
-    """True when a pattern is non-empty and compiles."""
-
-    def ok(p) -> bool:
-        if p is None or p == "":
-            return False
-        try:
-            re.compile(p)
-        except re.error:
-            return False
-        return True
-
-    return patterns.map(ok)
+def compiles(spark, pattern: str) -> bool:
+    """True when Spark's regex engine accepts ``pattern`` (checked on a one-row literal)."""
+    if not pattern:
+        return False
+    try:
+        spark.range(1).select(F.lit("").rlike("(?iU)" + pattern)).collect()
+    except Exception:
+        return False
+    return True
 
 
 def normalize_rules(rules: DataFrame) -> DataFrame:
@@ -213,7 +207,8 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
     A subject holding a regex character is used whole; otherwise it is
     split on ``;`` (or ``subject_list`` is used) into escaped, word-bounded
     alternatives.  Matching is case-insensitive.  ``valid`` is false for an
-    empty or invalid pattern; such a rule matches nothing.
+    empty pattern or one Spark's regex engine rejects; such a rule matches
+    nothing.
     """
     emails = _clean_set(F.col("emails"))
     domains_given = _clean_set(F.col("domains"))
@@ -237,7 +232,10 @@ def normalize_rules(rules: DataFrame) -> DataFrame:
         _clean_set(F.col("filenames")).alias("filenames"),
         pattern.alias("subject_pattern"),
     )
-    return out.withColumn("valid", regex_is_valid(F.col("subject_pattern")))
+    # Rules are configuration: their few distinct patterns are checked one by one.
+    patterns = [r[0] for r in out.select("subject_pattern").distinct().collect()]
+    valid = [p for p in patterns if compiles(rules.sparkSession, p)]
+    return out.withColumn("valid", F.col("subject_pattern").isin(*valid) if valid else F.lit(False))
 
 
 def _filename_hits(attachments: DataFrame, rules_norm: DataFrame) -> DataFrame:

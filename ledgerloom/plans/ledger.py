@@ -23,7 +23,7 @@ from ledgerloom import config
 from ledgerloom.functions import fx
 from ledgerloom.operators import banks, discovery, history
 from ledgerloom.operators import rows as R
-from ledgerloom.operators.common import checked_broadcast, materialize, union_all
+from ledgerloom.operators.common import checked_broadcast, union_all
 from ledgerloom.schemas import ledger_columns
 from ledgerloom.session import arrival_sequence, new_run_dir, prepare
 from ledgerloom.sources.tables import Tables
@@ -91,21 +91,30 @@ def extract(t: Tables, kind: str, statements: DataFrame, rates: DataFrame) -> tu
     return rows, failed
 
 
-def statement_batch(t: Tables, kind: str, start, end, materialized: bool = True) -> Batch:
-    """Ledger rows of accepted statements and the status of every expected statement."""
-    exp = expected(t, start, end, (kind,))
+class Resolution(NamedTuple):
+    expected: DataFrame    # every expected statement of the run
+    statements: DataFrame  # chosen file of each, enriched and materialized
+    rates: DataFrame       # rate maps of the statement dates, materialized
+
+
+def resolve_run(t: Tables, start, end, kinds=config.KINDS) -> Resolution:
+    """Expected statements, their chosen files and the rates of their dates, computed once per run."""
+    exp = expected(t, start, end, kinds)
     res = discovery.resolve_files(exp, t.statement_files, t.sheet_rows, t.file_manifest, t.bank_accounts)
-    st = discovery.enrich(res, t.bank_accounts)
-    if materialized:
-        st = checked_broadcast(st, f"statements-{kind}")
-    rates = rate_table(t, st)
-    rows, failed = extract(t, kind, st, rates)
+    st = checked_broadcast(discovery.enrich(res, t.bank_accounts), "statements")
+    return Resolution(exp, st, rate_table(t, st))
+
+
+def statement_batch(t: Tables, kind: str, start, end, run: Resolution | None = None) -> Batch:
+    """Ledger rows of accepted statements and the status of every expected statement."""
+    run = run or resolve_run(t, start, end, (kind,))
+    st = run.statements.where(F.col("kind") == kind)
+    rows, failed = extract(t, kind, st, run.rates)
     accepted = rows.join(failed, KEY, "left_anti")
-    if materialized:
-        accepted = materialize(accepted, f"batch-{kind}")
     counts = accepted.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     status = (
-        exp.join(res.select(*KEY, "file_id"), KEY, "left")
+        run.expected.where(F.col("kind") == kind)
+        .join(st.select(*KEY, "file_id"), KEY, "left")
         .join(failed, KEY, "left")
         .join(counts, KEY, "left")
         .select(
@@ -155,7 +164,8 @@ def statement_status(spark: SparkSession, root: str, start=None, end=None, kinds
     prepare(spark)
     t = Tables(spark, root)
     start, end = default_range(t, start, end)
-    parts = [statement_batch(t, k, start, end).status for k in kinds]
+    run = resolve_run(t, start, end, kinds)
+    parts = [statement_batch(t, k, start, end, run).status for k in kinds]
     return union_all(parts, [*KEY, "file_id", "status", "rows"])
 
 
