@@ -67,6 +67,17 @@ def ordinal_within(df: DataFrame, keys: list[str], order: str, out: str, bucket_
     )
 
 
+def salted_partitions(df: DataFrame, keys: list[str], salt_from: list[str], salts: int = 8) -> DataFrame:
+    """Repartition by the output partition keys plus a hash salt.
+
+    Each (keys) group is spread over at most ``salts`` tasks, so a hot key
+    never lands in one task, and each output partition gets at most
+    ``salts`` files.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts))
+    return df.repartition(*[F.col(k) for k in keys], salt)
+
+
 def union_all(frames: list[DataFrame], columns: list[str]) -> DataFrame:
     """Union by column name in the given column order."""
     out = None

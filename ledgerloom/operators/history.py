@@ -4,8 +4,8 @@ The history is append-only: a run computes the rows of its batch that are
 not already stored (whole rows, nulls equal) and appends just those, with
 an arrival sequence.  So a rerun, or a restart after a stop part-way,
 appends nothing twice, and no path is ever overwritten while it is read.
-The anti join carries ``fund_code`` and ``month`` as plain equality keys,
-which lets Spark prune history partitions to those the batch touches.
+The anti join carries ``month`` as a plain equality key, which lets Spark
+prune history partitions to the months the batch touches.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date_literal
-from ledgerloom.operators.common import null_safe_keys
+from ledgerloom.operators.common import null_safe_keys, salted_partitions
 from ledgerloom.schemas import history_schema, ledger_columns
 
 PARTITIONS = ["fund_code", "month"]
@@ -51,7 +51,7 @@ def write_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> None
         *ledger_columns(kind), F.lit(batch_seq).cast("long").alias("batch_seq"), "fund_code",
         month_of(F.col("date")).alias("month"),
     )
-    out.repartition(*PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    salted_partitions(out, PARTITIONS, ledger_columns(kind)).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
 def replace_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> None:
@@ -61,7 +61,7 @@ def replace_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> No
         month_of(F.col("date")).alias("month"),
     )
     (
-        out.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, "date")
+        salted_partitions(out, PARTITIONS, ledger_columns(kind)).sortWithinPartitions(*PARTITIONS, "date")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS).parquet(path)
     )
@@ -92,9 +92,13 @@ def append_new(spark: SparkSession, batch: DataFrame, path: str, kind: str, batc
     ``batch`` carries the ledger columns and ``fund_code``.
     """
     cols = ledger_columns(kind)
-    staged = batch.select(*cols, "fund_code").withColumn("month", month_of(F.col("date"))).distinct()
+    # A row is its ledger columns: funds sharing a full name can give equal rows,
+    # which are stored once, under the smallest fund code.
+    staged = batch.groupBy(*cols).agg(F.min("fund_code").alias("fund_code")).withColumn(
+        "month", month_of(F.col("date"))
+    )
     stored = read_history(spark, path, kind)
-    fresh = new_rows(staged, stored, cols, keys=PARTITIONS)
+    fresh = new_rows(staged, stored, cols, keys=["month"])
     write_history(fresh.drop("month"), path, kind, batch_seq)
     return read_history(spark, path, kind).select(*cols)
 

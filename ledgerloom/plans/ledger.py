@@ -192,3 +192,159 @@ def bank_rows(spark: SparkSession, root: str, bank: str, kind: str, start=None,
 
 def today_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
+
+
+# Reference SQL (DuckDB, tables as views): the cash ledger of the quote span with an empty
+# starting history, written independently of the Spark plan above.
+DAILY_CASH_LEDGER_SQL = r"""
+WITH span AS (SELECT min(quote_date) AS a, max(quote_date) AS b FROM fx_quotes),
+days AS (
+  SELECT CAST(d AS DATE) AS date FROM span, generate_series(span.a, span.b, INTERVAL 1 DAY) g(d)
+  WHERE isodow(CAST(d AS DATE)) <= 5
+),
+funds AS (SELECT fund_code, min(fund_name) AS fund FROM bank_accounts GROUP BY ALL),
+accts AS (
+  SELECT bank_code, fund_code, min(account) AS account, arg_min(entity, account) AS entity
+  FROM bank_accounts GROUP BY ALL
+),
+expected AS (
+  SELECT d.date, p.fund_code, p.bank_code FROM days d, (SELECT DISTINCT fund_code, bank_code FROM bank_accounts) p
+),
+st AS (SELECT e.*, f.fund, a.account, a.entity FROM expected e
+       LEFT JOIN funds f USING (fund_code) LEFT JOIN accts a USING (bank_code, fund_code)),
+manifest_first AS (
+  SELECT date, bank_code, fund_code, arg_min(filename, (written_at, filename)) AS filename
+  FROM file_manifest WHERE kind = 'cash' GROUP BY ALL
+),
+by_name AS (SELECT bank_code, filename, min(file_id) AS file_id FROM statement_files GROUP BY ALL),
+cached AS (
+  SELECT s.date, s.fund_code, s.bank_code, b.file_id FROM st s
+  JOIN manifest_first m ON m.date = s.date AND m.bank_code = s.bank_code AND m.fund_code = s.fund_code
+  JOIN by_name b ON b.bank_code = s.bank_code AND b.filename = m.filename
+  WHERE s.bank_code <> 'UBS'
+),
+ubs_top AS (
+  SELECT r.file_id, r.cells[1] AS c0 FROM sheet_rows r WHERE r.row_no IN (0, 1)
+),
+cands AS (
+  SELECT s.date, s.fund_code, s.bank_code, f.file_id, f.filename FROM st s
+  JOIN statement_files f ON f.bank_code = s.bank_code
+  WHERE (s.bank_code = 'MS' AND contains(f.filename, strftime(s.date, '%Y%m%d'))
+         AND contains(f.filename, s.account) AND contains(f.filename, 'CashActivity'))
+     OR (s.bank_code = 'GS' AND contains(f.filename, strftime(s.date, '%d_%b_%Y'))
+         AND contains(f.filename, split_part(upper(trim(s.fund)), ' ', 1))
+         AND starts_with(f.filename, 'CASH_POSITIONS')
+         AND (lower(f.filename) LIKE '%xls' OR lower(f.filename) LIKE '%xlsx'))
+     OR (s.bank_code = 'SAXO' AND contains(f.filename, strftime(s.date, '%d-%m-%Y'))
+         AND contains(f.filename, 'AccountStatement') AND contains(f.filename, s.account))
+     OR (s.bank_code = 'EDB' AND contains(f.filename, strftime(s.date, '%Y%m%d'))
+         AND contains(f.filename, replace(regexp_replace(trim(s.fund), '\s+', ' ', 'g'), ' ', '_')))
+     OR (s.bank_code = 'UBS' AND contains(f.filename, 'Holdings') AND contains(f.filename, s.account)
+         AND (lower(f.filename) LIKE '%xls' OR lower(f.filename) LIKE '%xlsx')
+         AND EXISTS (SELECT 1 FROM ubs_top u WHERE u.file_id = f.file_id
+                     AND starts_with(u.c0, strftime(s.date, '%b ') || CAST(day(s.date) AS VARCHAR) || strftime(s.date, ', %Y'))))
+),
+discovered AS (
+  SELECT date, fund_code, bank_code, arg_min(file_id, (filename, file_id)) AS file_id FROM cands
+  WHERE (date, fund_code, bank_code) NOT IN (SELECT (date, fund_code, bank_code) FROM cached)
+  GROUP BY ALL
+),
+chosen AS (
+  SELECT c.*, s.fund, s.account, s.entity FROM (SELECT * FROM cached UNION ALL SELECT * FROM discovered) c
+  JOIN st s USING (date, fund_code, bank_code)
+  WHERE c.file_id NOT IN (SELECT file_id FROM sheet_rows WHERE error IS NOT NULL)
+),
+valid_q AS (
+  SELECT * FROM fx_quotes
+  WHERE ticker IN ('EURUSD=X','EURCHF=X','EURGBP=X','EURJPY=X','EURAUD=X')
+    AND close IS NOT NULL AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%'
+),
+complete AS (SELECT quote_date FROM valid_q GROUP BY ALL HAVING count(DISTINCT ticker) = 5),
+wanted AS (SELECT DISTINCT date FROM chosen),
+nearest AS (
+  SELECT w.date,
+         (SELECT max(quote_date) FROM complete c WHERE c.quote_date <= w.date) AS p,
+         (SELECT min(quote_date) FROM complete c WHERE c.quote_date >= w.date) AS n
+  FROM wanted w
+),
+source AS (
+  SELECT date, CASE WHEN p = date THEN p WHEN p IS NULL THEN n WHEN n IS NULL THEN p
+                    WHEN date_diff('day', p, date) < date_diff('day', date, n) THEN p ELSE n END AS src
+  FROM nearest
+),
+rates AS (
+  SELECT s.date, substr(upper(q.ticker), 4, 3) AS currency, max(q.close) AS rate
+  FROM source s JOIN valid_q q ON q.quote_date = s.src GROUP BY ALL
+  UNION ALL SELECT date, 'EUR', 1.0 FROM source WHERE src IS NOT NULL
+),
+grid AS (
+  SELECT c.*, r.row_no, r.cells FROM chosen c JOIN sheet_rows r USING (file_id)
+  WHERE r.cells IS NOT NULL AND c.bank_code IN ('MS', 'GS', 'EDB', 'UBS')
+),
+header AS (
+  SELECT file_id, arg_min(cells, row_no) AS header, min(row_no) AS header_row FROM grid
+  WHERE (bank_code IN ('MS', 'EDB') AND row_no = 0) OR (bank_code = 'GS' AND row_no = 9)
+     OR (bank_code = 'UBS' AND row_no > 0 AND len(list_filter(cells, lambda x: x IS NULL)) = 0)
+  GROUP BY ALL
+),
+data AS (
+  SELECT g.*, list_transform(h.header, lambda x: trim(x)) AS hdr FROM grid g JOIN header h USING (file_id)
+  WHERE g.row_no > h.header_row
+),
+fields AS (
+  SELECT *, cells[list_position(hdr, 'ccy')] AS ms_ccy, cells[list_position(hdr, 'quantity')] AS ms_qty,
+         cells[list_position(hdr, 'Actual/Pending')] AS gs_marker,
+         cells[list_position(hdr, 'TYPE')] AS edb_type, cells[list_position(hdr, 'DESCRIPTION')] AS edb_desc
+  FROM data
+),
+ms AS (
+  SELECT fund, account, date, entity AS bank, ms_ccy AS currency, 'Held' AS type,
+         CASE WHEN trim(ms_qty) IN ('', '-', '–', '—') OR ms_qty IS NULL THEN NULL
+              ELSE (CASE WHEN starts_with(trim(ms_qty), '(') AND ends_with(trim(ms_qty), ')') THEN -1 ELSE 1 END)
+                   * TRY_CAST(nullif(regexp_extract(replace(trim(ms_qty), ',', ''), '[-+]?\d+(?:\.\d+)?', 0), '') AS DOUBLE)
+         END AS amount_ccy
+  FROM fields WHERE bank_code = 'MS' AND len(list_filter(cells, lambda x: x IS NOT NULL AND trim(x) <> '')) > 0
+),
+gs AS (
+  SELECT fund, cells[list_position(hdr, 'Account Number')] AS account, date,
+         cells[list_position(hdr, 'GS Entity')] AS bank, cells[list_position(hdr, 'Currency')] AS currency,
+         cells[list_position(hdr, 'Post/Held')] AS type, TRY_CAST(trim(cells[list_position(hdr, 'Quantity')]) AS DOUBLE) AS amount_ccy
+  FROM fields WHERE bank_code = 'GS' AND gs_marker IS NOT NULL
+),
+edb AS (
+  SELECT fund, cells[list_position(hdr, 'ACCOUNT')] AS account, date, 'EDB' AS bank,
+         cells[list_position(hdr, 'CURRENCY')] AS currency, edb_desc AS type,
+         TRY_CAST(trim(cells[list_position(hdr, 'AMOUNT')]) AS DOUBLE) AS amount_ccy
+  FROM fields WHERE bank_code = 'EDB' AND edb_type = 'CURRENT' AND edb_desc IN ('COLLATERAL BALANCE', 'INITIAL MARGIN')
+),
+ubs AS (
+  SELECT fund, cells[list_position(hdr, 'Cusip/ISIN')] AS account, date, 'UBS AG' AS bank,
+         cells[list_position(hdr, 'CCY (Issue)')] AS currency, 'Held' AS type,
+         TRY_CAST(trim(cells[list_position(hdr, 'Quantity')]) AS DOUBLE) AS amount_ccy
+  FROM fields WHERE bank_code = 'UBS' AND len(list_filter(cells, lambda x: x IS NULL)) = 0
+),
+csv_lines AS (
+  SELECT c.fund, c.date, list_transform(string_split(regexp_replace(b.body, '^\x{FEFF}', ''), chr(10)),
+                                        lambda x: rtrim(x, chr(13))) AS lines
+  FROM chosen c JOIN csv_bodies b USING (file_id) WHERE c.bank_code = 'SAXO'
+),
+csv_rows AS (
+  SELECT fund, date, list_transform(string_split(lines[1], ';'), lambda x: trim(x)) AS hdr, string_split(l, ';') AS v
+  FROM (SELECT fund, date, lines, unnest(lines[2:]) AS l FROM csv_lines) WHERE trim(l) <> ''
+),
+saxo AS (
+  SELECT fund, v[list_position(hdr, 'Account')] AS account, date, 'Saxo Bank' AS bank,
+         v[list_position(hdr, 'AccountCurrency')] AS currency, 'Held' AS type,
+         TRY_CAST(nullif(trim(v[list_position(hdr, 'Balance')]), '') AS DOUBLE) AS amount_ccy
+  FROM csv_rows
+),
+all_rows AS (SELECT * FROM ms UNION ALL SELECT * FROM gs UNION ALL SELECT * FROM edb
+             UNION ALL SELECT * FROM ubs UNION ALL SELECT * FROM saxo)
+SELECT DISTINCT a.fund, a.account, a.date, a.bank, a.currency, a.type, a.amount_ccy,
+       coalesce(nullif(rr.rate, 0), 1.0) AS fx_rate,
+       CASE WHEN a.currency IS NULL OR a.currency = '' OR upper(a.currency) = 'EUR' THEN a.amount_ccy
+            ELSE a.amount_ccy / nullif(ru.rate, 0) END AS amount_eur
+FROM all_rows a
+LEFT JOIN rates ru ON ru.date = a.date AND ru.currency = upper(a.currency)
+LEFT JOIN rates rr ON rr.date = a.date AND rr.currency = a.currency
+"""

@@ -45,6 +45,7 @@ ORACLES = [
     (migrate.legacy_cash_migration, migrate.LEGACY_CASH_MIGRATION_SQL),
     (migrate.legacy_collateral_migration, migrate.LEGACY_COLLATERAL_MIGRATION_SQL),
     (migrate.history_coverage, migrate.HISTORY_COVERAGE_SQL),
+    (ledger.daily_cash_ledger, ledger.DAILY_CASH_LEDGER_SQL),
 ]
 
 
