@@ -67,15 +67,15 @@ def ordinal_within(df: DataFrame, keys: list[str], order: str, out: str, bucket_
     )
 
 
-def salted_partitions(df: DataFrame, keys: list[str], salt_from: list[str], salts: int = 8) -> DataFrame:
-    """Repartition by the output partition keys plus a hash salt.
+def balanced_partitions(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Group rows by the output partition keys before a partitioned write.
 
-    Each (keys) group is spread over at most ``salts`` tasks, so a hot key
-    never lands in one task, and each output partition gets at most
-    ``salts`` files.
+    The rebalance hint lets adaptive execution split a key holding a large
+    share of the rows over several tasks (and files) and merge small keys,
+    so a hot key never lands in one task and small keys do not scatter into
+    many tiny files.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts))
-    return df.repartition(*[F.col(k) for k in keys], salt)
+    return df.hint("rebalance", *keys)
 
 
 def union_all(frames: list[DataFrame], columns: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date_literal
-from ledgerloom.operators.common import null_safe_keys, salted_partitions
+from ledgerloom.operators.common import balanced_partitions, null_safe_keys
 from ledgerloom.schemas import history_schema, ledger_columns
 
 PARTITIONS = ["fund_code", "month"]
@@ -51,7 +51,7 @@ def write_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> None
         *ledger_columns(kind), F.lit(batch_seq).cast("long").alias("batch_seq"), "fund_code",
         month_of(F.col("date")).alias("month"),
     )
-    salted_partitions(out, PARTITIONS, ledger_columns(kind)).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    balanced_partitions(out, PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
 
 
 def replace_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> None:
@@ -61,7 +61,7 @@ def replace_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> No
         month_of(F.col("date")).alias("month"),
     )
     (
-        salted_partitions(out, PARTITIONS, ledger_columns(kind)).sortWithinPartitions(*PARTITIONS, "date")
+        balanced_partitions(out, PARTITIONS).sortWithinPartitions(*PARTITIONS, "date")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS).parquet(path)
     )
