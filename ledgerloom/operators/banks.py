@@ -79,55 +79,84 @@ def _promoted(st: DataFrame, sheet_rows: DataFrame, layout: str) -> DataFrame:
 
 # --------------------------------------------------------------------- cash
 
-def cash_ms(statements: DataFrame, sheet_rows: DataFrame, rates: DataFrame, errors: DataFrame) -> Extracted:
-    """MS: header row 0 (account, ccy, quantity); non-blank data rows; accounting-text quantities."""
-    st = _statements(statements, "MS", config.CASH)
-    data = _promoted(st, sheet_rows, "ms_cash").where(~R.is_blank_row(F.col("cells")))
-    data = _with_rates(data, rates)
-    rows = _cash_out(
-        data, F.col("account"), F.col("entity"), F.lit(config.HELD), R.field("cells", "header", "ccy"),
-        parse_amount(R.field("cells", "header", "quantity")),
-    )
-    return Extracted(rows, _error_checks(st, errors))
-
-
-def cash_gs(statements: DataFrame, sheet_rows: DataFrame, rates: DataFrame, errors: DataFrame) -> Extracted:
-    """GS: header after nine banner rows; rows without an Actual/Pending marker are dropped."""
-    st = _statements(statements, "GS", config.CASH)
-    data = _promoted(st, sheet_rows, "gs_cash").where(R.field("cells", "header", "Actual/Pending").isNotNull())
-    data = _with_rates(data, rates)
-    rows = _cash_out(
-        data, R.field("cells", "header", "Account Number"), R.field("cells", "header", "GS Entity"),
-        R.field("cells", "header", "Post/Held"), R.field("cells", "header", "Currency"),
-        as_double(R.field("cells", "header", "Quantity")),
-    )
-    return Extracted(rows, _error_checks(st, errors))
-
-
-def cash_edb(statements: DataFrame, sheet_rows: DataFrame, rates: DataFrame, errors: DataFrame) -> Extracted:
-    """EDB: allowed line items (exact TYPE and DESCRIPTION), one row each, not summed."""
-    st = _statements(statements, "EDB", config.CASH)
-    data = _promoted(st, sheet_rows, "edb")
-    allowed = R.edb_allowed(R.field("cells", "header", "TYPE"), R.field("cells", "header", "DESCRIPTION"), config.CASH)
-    data = _with_rates(data.where(allowed), rates)
-    rows = _cash_out(
-        data, R.field("cells", "header", "ACCOUNT"), F.lit(config.EDB_BANK_NAME),
-        R.field("cells", "header", "DESCRIPTION"), R.field("cells", "header", "CURRENCY"),
-        as_double(R.field("cells", "header", "AMOUNT")),
-    )
-    return Extracted(rows, _error_checks(st, errors))
-
-
-def cash_ubs(statements: DataFrame, sheet_rows: DataFrame, rates: DataFrame, errors: DataFrame) -> Extracted:
-    """UBS: header is the first complete row after the top row; data rows need every cell."""
-    st = _statements(statements, "UBS", config.CASH)
-    data = _promoted(st, sheet_rows, "ubs_cash").where(~R.has_null_cell(F.col("cells")))
-    data = _with_rates(data, rates)
-    rows = _cash_out(
-        data, R.field("cells", "header", "Cusip/ISIN"), F.lit(config.UBS_BANK_NAME), F.lit(config.HELD),
-        R.field("cells", "header", "CCY (Issue)"), as_double(R.field("cells", "header", "Quantity")),
-    )
-    return Extracted(rows, _error_checks(st, errors))
+def _h(name: str) -> Column:
+    return R.field("cells", "header", name)
+
+
+# Workbook cash layouts, by bank: the file layout, which data rows count, and
+# how each ledger column is read.  All four run as one pass over the rows of
+# the chosen files (one scan for the headers, one for the data).
+CASH_SHEETS = {
+    "MS": dict(
+        layout="ms_cash",
+        keep=lambda: ~R.is_blank_row(F.col("cells")),
+        account=lambda: F.col("account"), bank=lambda: F.col("entity"), type=lambda: F.lit(config.HELD),
+        currency=lambda: _h("ccy"), amount=lambda: parse_amount(_h("quantity")),
+    ),
+    "GS": dict(
+        layout="gs_cash",
+        keep=lambda: _h("Actual/Pending").isNotNull(),
+        account=lambda: _h("Account Number"), bank=lambda: _h("GS Entity"), type=lambda: _h("Post/Held"),
+        currency=lambda: _h("Currency"), amount=lambda: as_double(_h("Quantity")),
+    ),
+    "EDB": dict(
+        layout="edb",
+        keep=lambda: R.edb_allowed(_h("TYPE"), _h("DESCRIPTION"), config.CASH),
+        account=lambda: _h("ACCOUNT"), bank=lambda: F.lit(config.EDB_BANK_NAME), type=lambda: _h("DESCRIPTION"),
+        currency=lambda: _h("CURRENCY"), amount=lambda: as_double(_h("AMOUNT")),
+    ),
+    "UBS": dict(
+        layout="ubs_cash",
+        keep=lambda: ~R.has_null_cell(F.col("cells")),
+        account=lambda: _h("Cusip/ISIN"), bank=lambda: F.lit(config.UBS_BANK_NAME), type=lambda: F.lit(config.HELD),
+        currency=lambda: _h("CCY (Issue)"), amount=lambda: as_double(_h("Quantity")),
+    ),
+}
+
+
+def _by_bank(part: str, banks: list[str]) -> Column:
+    out = None
+    for b in banks:
+        spec = CASH_SHEETS[b][part]
+        term = F.lit(spec) if isinstance(spec, str) else spec()
+        out = F.when(F.col("bank_code") == b, term) if out is None else out.when(F.col("bank_code") == b, term)
+    return out
+
+
+def cash_sheets(statements: DataFrame, sheet_rows: DataFrame, rates: DataFrame, errors: DataFrame,
+                banks: list[str] | None = None) -> Extracted:
+    """Cash rows of the workbook layouts (MS, GS, EDB, UBS) in one pass.
+
+    MS: header row 0 (account, ccy, quantity), non-blank rows, accounting-text
+    quantities, account and entity from the fund's configuration.  GS: header
+    after nine banner rows, rows with an Actual/Pending marker.  EDB: allowed
+    line items (exact TYPE and DESCRIPTION), one row each.  UBS: header is the
+    first complete row after the top row, data rows need every cell.
+    """
+    banks = banks or list(CASH_SHEETS)
+    st = statements.where((F.col("kind") == config.CASH) & F.col("bank_code").isin(*banks))
+    files = st.select("file_id", _by_bank("layout", banks).alias("layout")).distinct()
+    rows = sheet_rows.where(F.col("cells").isNotNull()).join(files, "file_id", "inner")
+    data = R.promote_header(rows).drop("layout").join(st, "file_id", "inner")
+    data = _with_rates(data.where(F.coalesce(_by_bank("keep", banks), F.lit(False))), rates)
+    out = _cash_out(data, _by_bank("account", banks), _by_bank("bank", banks), _by_bank("type", banks),
+                    _by_bank("currency", banks), _by_bank("amount", banks))
+    return Extracted(out, _error_checks(st, errors))
+
+
+def _layout_of(bank: str):
+    def run(statements: DataFrame, sheet_rows: DataFrame, rates: DataFrame, errors: DataFrame) -> Extracted:
+        return cash_sheets(statements, sheet_rows, rates, errors, [bank])
+
+    run.__name__ = f"cash_{bank.lower()}"
+    run.__doc__ = f"Cash rows of the {bank} workbook layout (see ``cash_sheets``)."
+    return run
+
+
+cash_ms = _layout_of("MS")
+cash_gs = _layout_of("GS")
+cash_edb = _layout_of("EDB")
+cash_ubs = _layout_of("UBS")
 
 
 def cash_saxo(statements: DataFrame, csv_rows: DataFrame, rates: DataFrame) -> Extracted:

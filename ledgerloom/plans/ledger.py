@@ -70,11 +70,8 @@ def extract(t: Tables, kind: str, statements: DataFrame, rates: DataFrame) -> tu
                                                    "file_id", "left_semi"))
     if kind == config.CASH:
         parts = [
-            banks.cash_ms(statements, sheet_rows, rates, errors),
-            banks.cash_gs(statements, sheet_rows, rates, errors),
+            banks.cash_sheets(statements, sheet_rows, rates, errors),
             banks.cash_saxo(statements, csv_rows, rates),
-            banks.cash_edb(statements, sheet_rows, rates, errors),
-            banks.cash_ubs(statements, sheet_rows, rates, errors),
         ]
     else:
         parts = [
