@@ -345,3 +345,273 @@ FROM all_rows a
 LEFT JOIN rates ru ON ru.date = a.date AND ru.currency = upper(a.currency)
 LEFT JOIN rates rr ON rr.date = a.date AND rr.currency = a.currency
 """
+
+
+# Reference SQL (DuckDB, tables as views): the collateral ledger of the quote span with an
+# empty starting history, written independently of the Spark plan above.
+DAILY_COLLATERAL_LEDGER_SQL = r"""
+WITH span AS (SELECT min(quote_date) AS a, max(quote_date) AS b FROM fx_quotes),
+days AS (
+  SELECT CAST(d AS DATE) AS date FROM span, generate_series(span.a, span.b, INTERVAL 1 DAY) g(d)
+  WHERE isodow(CAST(d AS DATE)) <= 5
+),
+funds AS (SELECT fund_code, min(fund_name) AS fund FROM bank_accounts GROUP BY ALL),
+accts AS (
+  SELECT bank_code, fund_code, min(account) AS account, arg_min(entity, account) AS entity,
+         arg_min(table_page, account) AS table_page
+  FROM bank_accounts GROUP BY ALL
+),
+st AS (
+  SELECT d.date, p.fund_code, p.bank_code, f.fund, a.account, a.entity, a.table_page
+  FROM days d, (SELECT DISTINCT fund_code, bank_code FROM bank_accounts) p
+  LEFT JOIN funds f ON f.fund_code = p.fund_code
+  LEFT JOIN accts a ON a.bank_code = p.bank_code AND a.fund_code = p.fund_code
+),
+manifest_first AS (
+  SELECT date, bank_code, fund_code, arg_min(filename, (written_at, filename)) AS filename
+  FROM file_manifest WHERE kind = 'collateral' GROUP BY ALL
+),
+by_name AS (SELECT bank_code, filename, min(file_id) AS file_id FROM statement_files GROUP BY ALL),
+cached AS (
+  SELECT s.date, s.fund_code, s.bank_code, b.file_id FROM st s
+  JOIN manifest_first m ON m.date = s.date AND m.bank_code = s.bank_code AND m.fund_code = s.fund_code
+  JOIN by_name b ON b.bank_code = s.bank_code AND b.filename = m.filename
+  WHERE s.bank_code <> 'UBS'
+),
+sheets AS (SELECT file_id, any_value(sheet_name) AS sheet_name FROM sheet_rows WHERE row_no = 0 GROUP BY ALL),
+cands AS (
+  SELECT s.date, s.fund_code, s.bank_code, f.file_id, f.filename FROM st s
+  JOIN statement_files f ON f.bank_code = s.bank_code
+  LEFT JOIN sheets sh ON sh.file_id = f.file_id
+  WHERE (s.bank_code = 'MS' AND contains(f.filename, strftime(s.date, '%Y%m%d'))
+         AND contains(f.filename, s.account) AND contains(f.filename, 'MarginSummary'))
+     OR (s.bank_code = 'GS' AND contains(f.filename, strftime(s.date, '%d_%b_%Y'))
+         AND contains(f.filename, split_part(upper(trim(s.fund)), ' ', 1))
+         AND starts_with(f.filename, 'COLLATERAL_STATEMENT') AND lower(f.filename) LIKE '%pdf')
+     OR (s.bank_code = 'SAXO' AND contains(f.filename, strftime(s.date, '%d-%m-%Y'))
+         AND contains(f.filename, 'AccountStatement') AND contains(f.filename, s.account))
+     OR (s.bank_code = 'EDB' AND contains(f.filename, strftime(s.date, '%Y%m%d'))
+         AND contains(f.filename, replace(regexp_replace(trim(s.fund), '\s+', ' ', 'g'), ' ', '_')))
+     OR (s.bank_code = 'UBS' AND contains(f.filename, 'Collateral') AND contains(f.filename, s.account)
+         AND (lower(f.filename) LIKE '%xls' OR lower(f.filename) LIKE '%xlsx')
+         AND ends_with(sh.sheet_name, strftime(s.date, '%Y%m%d')))
+),
+discovered AS (
+  SELECT date, fund_code, bank_code, arg_min(file_id, (filename, file_id)) AS file_id FROM cands
+  WHERE (date, fund_code, bank_code) NOT IN (SELECT (date, fund_code, bank_code) FROM cached)
+  GROUP BY ALL
+),
+chosen AS (
+  SELECT c.*, s.fund, s.account, s.entity, s.table_page
+  FROM (SELECT * FROM cached UNION ALL SELECT * FROM discovered) c JOIN st s USING (date, fund_code, bank_code)
+  WHERE c.file_id NOT IN (SELECT file_id FROM sheet_rows WHERE error IS NOT NULL)
+),
+valid_q AS (
+  SELECT * FROM fx_quotes
+  WHERE ticker IN ('EURUSD=X','EURCHF=X','EURGBP=X','EURJPY=X','EURAUD=X')
+    AND close IS NOT NULL AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%'
+),
+complete AS (SELECT quote_date FROM valid_q GROUP BY ALL HAVING count(DISTINCT ticker) = 5),
+nearest AS (
+  SELECT w.date,
+         (SELECT max(quote_date) FROM complete c WHERE c.quote_date <= w.date) AS p,
+         (SELECT min(quote_date) FROM complete c WHERE c.quote_date >= w.date) AS n
+  FROM (SELECT DISTINCT date FROM chosen) w
+),
+source AS (
+  SELECT date, CASE WHEN p = date THEN p WHEN p IS NULL THEN n WHEN n IS NULL THEN p
+                    WHEN date_diff('day', p, date) < date_diff('day', date, n) THEN p ELSE n END AS src
+  FROM nearest
+),
+rates AS (
+  SELECT s.date, substr(upper(q.ticker), 4, 3) AS currency, max(q.close) AS rate
+  FROM source s JOIN valid_q q ON q.quote_date = s.src GROUP BY ALL
+  UNION ALL SELECT date, 'EUR', 1.0 FROM source WHERE src IS NOT NULL
+),
+-- MS: the best labelled table on the fund's page, one record per value column
+ms_tables AS (
+  SELECT c.date, c.fund_code, c.fund, c.account, c.entity, r.file_id, r.page_no, r.table_no, r.row_no, r.cells
+  FROM chosen c JOIN sheet_rows r USING (file_id)
+  WHERE c.bank_code = 'MS' AND r.page_no = c.table_page AND r.cells IS NOT NULL
+),
+ms_stats AS (
+  SELECT file_id, page_no, table_no, count(*) AS n, max(len(cells)) AS width,
+         lower(string_agg(array_to_string(list_transform(cells, lambda x: coalesce(x, '')), ' '), ' ' ORDER BY row_no)) AS flat
+  FROM ms_tables GROUP BY ALL
+),
+ms_scored AS (
+  SELECT *, (CASE WHEN contains(flat, 'customer balances') THEN 1 ELSE 0 END
+            + CASE WHEN contains(flat, 'upfront amount rec / (pay)') THEN 1 ELSE 0 END
+            + CASE WHEN contains(flat, 'net mtm') THEN 1 ELSE 0 END) AS score
+  FROM ms_stats WHERE width >= 2 AND n < 25
+),
+ms_best AS (
+  SELECT file_id, arg_max(table_no, (score, -table_no)) AS table_no, max(score) AS score
+  FROM ms_scored WHERE score > 0 GROUP BY ALL
+),
+ms_labels AS (
+  SELECT t.*, trim(t.cells[1]) AS label FROM ms_tables t JOIN ms_best b USING (file_id, table_no)
+),
+ms_pick AS (
+  SELECT date, fund_code, fund, account, entity, file_id,
+         arg_min(cells, row_no) FILTER (WHERE label = 'Customer Balances') AS cb,
+         arg_min(cells, row_no) FILTER (WHERE label = 'Upfront Amount Rec / (Pay)') AS up,
+         arg_min(cells, row_no) FILTER (WHERE label = 'Net MTM') AS mtm,
+         max(len(cells)) AS width
+  FROM ms_labels GROUP BY ALL
+),
+ms_raw AS (
+  SELECT p.*, k AS col_no, cb[k + 1] AS cb_raw, up[k + 1] AS up_raw, mtm[k + 1] AS mtm_raw
+  FROM ms_pick p, range(1, greatest(p.width, 2)) r(k)
+),
+ms_vals AS (
+  SELECT *, list_transform([cb_raw, up_raw, mtm_raw], lambda v:
+      CASE WHEN v IS NULL OR trim(v) IN ('', '-', '–', '—') THEN NULL
+           ELSE (CASE WHEN starts_with(trim(v), '(') AND ends_with(trim(v), ')') THEN -1 ELSE 1 END)
+                * TRY_CAST(nullif(regexp_extract(replace(CASE WHEN starts_with(trim(v), '(') AND ends_with(trim(v), ')')
+                                                            THEN trim(substr(trim(v), 2, length(trim(v)) - 2)) ELSE trim(v) END,
+                                                       ',', ''), '[-+]?\d+(?:\.\d+)?', 0), '') AS DOUBLE) END) AS v
+  FROM ms_raw
+),
+ms AS (
+  SELECT fund, coalesce(account, '000000000') AS account, date, entity AS bank, 'EUR' AS currency,
+         v[1] AS total, v[2] AS im, v[3] AS vm, coalesce(v[2], 0) + coalesce(v[3], 0) AS requirement,
+         v[1] + coalesce(v[2], 0) + coalesce(v[3], 0) AS net_excess
+  FROM ms_vals WHERE v[1] IS NOT NULL OR v[2] IS NOT NULL OR v[3] IS NOT NULL
+),
+-- GS: labelled lines of page 1
+gs_pages AS (
+  SELECT c.date, c.fund_code, c.fund, c.account, c.entity, p.file_id,
+         list_filter(list_transform(regexp_split_to_array(any_value(p.text), '\r\n|\r|\n'),
+                                    lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                     lambda x: x <> '' AND NOT regexp_full_match(x, '[┌┐└┘╞╡═╬─│]+')) AS lines
+  FROM chosen c JOIN page_texts p USING (file_id) WHERE c.bank_code = 'GS' AND p.page_no = 1 GROUP BY ALL
+),
+gs_lines AS (
+  SELECT *, generate_subscripts(lines, 1) AS i FROM gs_pages
+),
+gs_norm AS (
+  SELECT *, regexp_replace(lines[i], '\s+', ' ', 'g') AS ln, regexp_replace(lines[i + 1], '\s+', ' ', 'g') AS nxt,
+         len(lines) AS n FROM gs_lines
+),
+gs_hits AS (
+  SELECT file_id,
+         arg_min(coalesce(nullif(regexp_extract(ln, '(?i)^Reference ccy\s*:?\s*(.+?)\s*$', 1), ''),
+                          CASE WHEN lower(ln) = 'reference ccy' AND i < n THEN nxt END), i)
+           FILTER (WHERE regexp_extract(ln, '(?i)^Reference ccy\s*:?\s*(.+?)\s*$', 1) <> ''
+                   OR (lower(ln) = 'reference ccy' AND i < n)) AS ccy,
+         arg_min(coalesce(nullif(regexp_extract(ln, '(?i)^Total Collateral\s*:?\s*(.+?)\s*$', 1), ''),
+                          CASE WHEN lower(ln) = 'total collateral' AND i < n THEN nxt END), i)
+           FILTER (WHERE regexp_extract(ln, '(?i)^Total Collateral\s*:?\s*(.+?)\s*$', 1) <> ''
+                   OR (lower(ln) = 'total collateral' AND i < n)) AS tc,
+         arg_min(coalesce(nullif(regexp_extract(ln, '(?i)^CP Initial Margin\s*:?\s*(.+?)\s*$', 1), ''),
+                          CASE WHEN lower(ln) = 'cp initial margin' AND i < n THEN nxt END), i)
+           FILTER (WHERE regexp_extract(ln, '(?i)^CP Initial Margin\s*:?\s*(.+?)\s*$', 1) <> ''
+                   OR (lower(ln) = 'cp initial margin' AND i < n)) AS cim,
+         arg_min(coalesce(nullif(regexp_extract(ln, '(?i)^Exposure \(VM\)\s*:?\s*(.+?)\s*$', 1), ''),
+                          CASE WHEN lower(ln) = 'exposure (vm)' AND i < n THEN nxt END), i)
+           FILTER (WHERE regexp_extract(ln, '(?i)^Exposure \(VM\)\s*:?\s*(.+?)\s*$', 1) <> ''
+                   OR (lower(ln) = 'exposure (vm)' AND i < n)) AS evm
+  FROM gs_norm GROUP BY ALL
+),
+gs_parsed AS (
+  SELECT g.date, g.fund, g.account, g.entity, h.ccy,
+         list_transform([h.tc, h.cim, h.evm], lambda v:
+           CASE WHEN v IS NULL OR trim(v) IN ('', '-', '–', '—') THEN NULL
+                ELSE (CASE WHEN starts_with(trim(v), '(') AND ends_with(trim(v), ')') THEN -1 ELSE 1 END)
+                     * TRY_CAST(nullif(regexp_extract(replace(CASE WHEN starts_with(trim(v), '(') AND ends_with(trim(v), ')')
+                                                                 THEN trim(substr(trim(v), 2, length(trim(v)) - 2)) ELSE trim(v) END,
+                                                            ',', ''), '[-+]?\d+(?:\.\d+)?', 0), '') AS DOUBLE) END) AS v
+  FROM gs_pages g LEFT JOIN gs_hits h USING (file_id)
+),
+gs_conv AS (
+  SELECT p.*, CASE WHEN ccy IS NULL OR ccy = '' OR upper(ccy) = 'EUR' THEN 1.0 ELSE nullif(r.rate, 0) END AS rate
+  FROM gs_parsed p LEFT JOIN rates r ON r.date = p.date AND r.currency = upper(p.ccy)
+),
+gs AS (
+  SELECT fund, coalesce(account, '000000000') AS account, date, entity AS bank, ccy AS currency,
+         v[1] / rate AS total, -(v[2] / rate) AS im, -(v[3] / rate) AS vm,
+         -(v[2] / rate) + -(v[3] / rate) AS requirement, v[1] / rate + (-(v[2] / rate) + -(v[3] / rate)) AS net_excess
+  FROM gs_conv WHERE v[1] / rate IS NOT NULL AND v[2] / rate IS NOT NULL AND v[3] / rate IS NOT NULL
+),
+-- SAXO: every CSV line, in the account currency
+csv_lines AS (
+  SELECT c.fund, c.date, list_transform(string_split(regexp_replace(b.body, '^\x{FEFF}', ''), chr(10)),
+                                        lambda x: rtrim(x, chr(13))) AS lines
+  FROM chosen c JOIN csv_bodies b USING (file_id) WHERE c.bank_code = 'SAXO'
+),
+csv_rows AS (
+  SELECT fund, date, list_transform(string_split(lines[1], ';'), lambda x: trim(x)) AS hdr, string_split(l, ';') AS v
+  FROM (SELECT fund, date, lines, unnest(lines[2:]) AS l FROM csv_lines) WHERE trim(l) <> ''
+),
+saxo AS (
+  SELECT fund, v[list_position(hdr, 'Account')] AS account, date, 'Saxo Bank' AS bank,
+         v[list_position(hdr, 'AccountCurrency')] AS currency,
+         TRY_CAST(nullif(trim(v[list_position(hdr, 'TotalEquity')]), '') AS DOUBLE) AS total, 0.0 AS im,
+         TRY_CAST(nullif(trim(v[list_position(hdr, 'ValueDateCashBalance')]), '') AS DOUBLE)
+           - TRY_CAST(nullif(trim(v[list_position(hdr, 'TotalEquity')]), '') AS DOUBLE) AS vm
+  FROM csv_rows
+),
+saxo_out AS (SELECT fund, account, date, bank, currency, total, im, vm, im + vm AS requirement, total + (im + vm) AS net_excess FROM saxo),
+-- UBS: the first Netted row, by position
+ubs_marker AS (
+  SELECT c.date, c.fund, r.file_id, arg_min(r.cells, r.row_no) AS cells
+  FROM chosen c JOIN sheet_rows r USING (file_id)
+  WHERE c.bank_code = 'UBS' AND r.cells IS NOT NULL AND contains(r.cells[1], 'Netted') GROUP BY ALL
+),
+ubs_vals AS (
+  SELECT date, fund, list_filter(cells[2:], lambda x: x IS NOT NULL) AS v FROM ubs_marker
+),
+ubs_conv AS (
+  SELECT u.date, u.fund, u.v[1] AS currency,
+         CASE WHEN u.v[1] IS NULL OR u.v[1] = '' OR upper(u.v[1]) = 'EUR' THEN 1.0 ELSE nullif(r.rate, 0) END AS rate,
+         TRY_CAST(trim(u.v[2]) AS DOUBLE) AS mtm, TRY_CAST(trim(u.v[3]) AS DOUBLE) AS cim,
+         TRY_CAST(trim(u.v[4]) AS DOUBLE) AS treq, TRY_CAST(trim(u.v[5]) AS DOUBLE) AS held,
+         TRY_CAST(trim(u.v[7]) AS DOUBLE) AS net
+  FROM ubs_vals u LEFT JOIN rates r ON r.date = u.date AND r.currency = upper(u.v[1])
+),
+ubs AS (
+  SELECT fund, 'CASH-EUR' AS account, date, 'UBS AG' AS bank, currency, held / rate AS total, -(cim / rate) AS im,
+         -(mtm / rate) AS vm, -(treq / rate) AS requirement, -(net / rate) AS net_excess
+  FROM ubs_conv
+  WHERE held / rate IS NOT NULL AND cim / rate IS NOT NULL AND mtm / rate IS NOT NULL
+    AND treq / rate IS NOT NULL AND net / rate IS NOT NULL
+),
+-- EDB: converted amounts summed per description
+edb_grid AS (
+  SELECT c.date, c.fund_code, c.fund, r.file_id, r.row_no, r.cells FROM chosen c JOIN sheet_rows r USING (file_id)
+  WHERE c.bank_code = 'EDB' AND r.cells IS NOT NULL
+),
+edb_hdr AS (SELECT file_id, list_transform(arg_min(cells, row_no), lambda x: trim(x)) AS hdr FROM edb_grid WHERE row_no = 0 GROUP BY ALL),
+edb_rows AS (
+  SELECT g.date, g.fund_code, g.fund, g.file_id, g.row_no,
+         g.cells[list_position(h.hdr, 'TYPE')] AS typ, g.cells[list_position(h.hdr, 'DESCRIPTION')] AS descr,
+         g.cells[list_position(h.hdr, 'ACCOUNT')] AS acct, g.cells[list_position(h.hdr, 'CURRENCY')] AS cur,
+         TRY_CAST(trim(g.cells[list_position(h.hdr, 'AMOUNT')]) AS DOUBLE) AS amt
+  FROM edb_grid g JOIN edb_hdr h USING (file_id) WHERE g.row_no > 0
+),
+edb_allowed AS (
+  SELECT e.*, CASE WHEN cur IS NULL OR cur = '' OR upper(cur) = 'EUR' THEN amt ELSE amt / nullif(r.rate, 0) END AS eur
+  FROM edb_rows e LEFT JOIN rates r ON r.date = e.date AND r.currency = upper(e.cur)
+  WHERE typ IN ('CURRENT', 'COLLATERAL') AND descr IN ('COLLATERAL BALANCE', 'INITIAL MARGIN', 'VARIATION MARGIN')
+),
+edb_sums AS (
+  SELECT date, fund_code, fund, file_id,
+         coalesce(round_even(sum(eur) FILTER (WHERE descr = 'COLLATERAL BALANCE'), 3), 0) AS s1,
+         coalesce(round_even(sum(eur) FILTER (WHERE descr = 'INITIAL MARGIN'), 3), 0) AS s2,
+         count(*) FILTER (WHERE eur IS NULL) AS bad, arg_min(acct, row_no) AS account
+  FROM edb_allowed GROUP BY ALL
+),
+edb AS (
+  SELECT fund, account, date, 'EDB' AS bank, 'EUR' AS currency, s1 AS total, -s2 AS im, 0.0 AS vm,
+         -s2 AS requirement, s1 - s2 AS net_excess
+  FROM edb_sums WHERE bad = 0
+),
+all_rows AS (
+  SELECT * FROM ms UNION ALL SELECT * FROM gs UNION ALL SELECT * FROM saxo_out
+  UNION ALL SELECT * FROM ubs UNION ALL SELECT * FROM edb
+)
+SELECT DISTINCT fund, account, date, bank, currency, total + 0.0 AS total, im + 0.0 AS im, vm + 0.0 AS vm,
+       requirement + 0.0 AS requirement, net_excess + 0.0 AS net_excess
+FROM all_rows
+"""
