@@ -9,6 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Unicode White_Space characters (what a Unicode-aware regex \s matches):
+# tab, line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad through hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITESPACE = "".join(
+    chr(c) for c in (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+)
+
 # Values that mean "no value" in statements: empty text and lone dashes
 # (hyphen, en dash, em dash).
 NULL_MARKERS = ("", "-", "–", "—")
@@ -28,8 +38,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace, Unicode spaces included."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing whitespace, Unicode spaces included.
+
+    A character-set trim (no regular expression), so it stays cheap on
+    every cell of every row.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def collapse_spaces(c: Column | str) -> Column:
@@ -53,10 +67,10 @@ def parse_amount(c: Column | str) -> Column:
     """
     s = strip(c)
     neg = s.startswith("(") & s.endswith(")")
-    inner = F.when(neg, strip(F.regexp_extract(s, r"(?s)^\((.*)\)$", 1))).otherwise(s)
-    digits = F.regexp_extract(F.regexp_replace(inner, ",", ""), NUMBER_PATTERN, 0)
+    inner = F.when(neg, strip(F.substring(s, F.lit(2), F.length(s) - 2))).otherwise(s)
+    digits = F.regexp_extract(F.replace(inner, F.lit(","), F.lit("")), NUMBER_PATTERN, 0)
     value = F.when(digits != "", digits).try_cast("double")
-    return F.when(is_null_marker(s), F.lit(None).cast("double")).when(neg, -value).otherwise(value)
+    return F.when(s.isNull() | s.isin(*NULL_MARKERS), F.lit(None).cast("double")).when(neg, -value).otherwise(value)
 
 
 def as_double(c: Column | str) -> Column:

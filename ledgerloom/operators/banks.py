@@ -91,25 +91,25 @@ CASH_SHEETS = {
         layout="ms_cash",
         keep=lambda: ~R.is_blank_row(F.col("cells")),
         account=lambda: F.col("account"), bank=lambda: F.col("entity"), type=lambda: F.lit(config.HELD),
-        currency=lambda: _h("ccy"), amount=lambda: parse_amount(_h("quantity")),
+        currency=lambda: _h("ccy"), amount_text=lambda: _h("quantity"),
     ),
     "GS": dict(
         layout="gs_cash",
         keep=lambda: _h("Actual/Pending").isNotNull(),
         account=lambda: _h("Account Number"), bank=lambda: _h("GS Entity"), type=lambda: _h("Post/Held"),
-        currency=lambda: _h("Currency"), amount=lambda: as_double(_h("Quantity")),
+        currency=lambda: _h("Currency"), amount_text=lambda: _h("Quantity"),
     ),
     "EDB": dict(
         layout="edb",
         keep=lambda: R.edb_allowed(_h("TYPE"), _h("DESCRIPTION"), config.CASH),
         account=lambda: _h("ACCOUNT"), bank=lambda: F.lit(config.EDB_BANK_NAME), type=lambda: _h("DESCRIPTION"),
-        currency=lambda: _h("CURRENCY"), amount=lambda: as_double(_h("AMOUNT")),
+        currency=lambda: _h("CURRENCY"), amount_text=lambda: _h("AMOUNT"),
     ),
     "UBS": dict(
         layout="ubs_cash",
         keep=lambda: ~R.has_null_cell(F.col("cells")),
         account=lambda: _h("Cusip/ISIN"), bank=lambda: F.lit(config.UBS_BANK_NAME), type=lambda: F.lit(config.HELD),
-        currency=lambda: _h("CCY (Issue)"), amount=lambda: as_double(_h("Quantity")),
+        currency=lambda: _h("CCY (Issue)"), amount_text=lambda: _h("Quantity"),
     ),
 }
 
@@ -139,8 +139,16 @@ def cash_sheets(statements: DataFrame, sheet_rows: DataFrame, rates: DataFrame,
     rows = sheet_rows.where(F.col("cells").isNotNull()).join(files, "file_id", "inner")
     data = R.promote_header(rows).drop("layout").join(st, "file_id", "inner")
     data = _with_rates(data.where(F.coalesce(_by_bank("keep", banks), F.lit(False))), rates)
-    out = _cash_out(data, _by_bank("account", banks), _by_bank("bank", banks), _by_bank("type", banks),
-                    _by_bank("currency", banks), _by_bank("amount", banks))
+    # Each cell is picked out once; the amount text is parsed in a second step, so
+    # the parse reads a plain column rather than repeating the header lookup.
+    picked = data.select(
+        *TAG, "fund", "rates",
+        *[_by_bank(part, banks).alias(f"__{part}") for part in ("account", "bank", "type", "currency", "amount_text")],
+    )
+    amount = F.when(F.col("bank_code") == "MS", parse_amount(F.col("__amount_text"))).otherwise(
+        as_double(F.col("__amount_text"))
+    )
+    out = _cash_out(picked, F.col("__account"), F.col("__bank"), F.col("__type"), F.col("__currency"), amount)
     return Extracted(out, _error_checks(st, errors))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date_literal
-from ledgerloom.operators.common import balanced_partitions, null_safe_keys
+from ledgerloom.operators.common import balanced_partitions, checked_broadcast, null_safe_keys
 from ledgerloom.schemas import history_schema, ledger_columns
 
 PARTITIONS = ["fund_code", "month"]
@@ -34,15 +34,22 @@ def read_history(spark: SparkSession, path: str, kind: str, fund_code: str | Non
     (an unreadable history) is raised, never treated as empty.
     """
     schema = history_schema(kind)
+    df = _stored(spark, path, kind)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    if fund_code is not None:
+        df = df.where(F.col("fund_code") == fund_code)
+    return df
+
+
+def _stored(spark: SparkSession, path: str, kind: str) -> DataFrame | None:
+    """The stored history at ``path``, or None when nothing was ever written there."""
     try:
-        df = spark.read.schema(schema).parquet(path)
+        return spark.read.schema(history_schema(kind)).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], schema)
+            return None
         raise
-    if fund_code is not None:
-        df = df.where(F.col("fund_code") == fund_code)
-    return df
 
 
 def write_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> None:
@@ -86,20 +93,47 @@ def merge(history: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame
     return history.select(*columns).unionByName(batch.select(*columns)).distinct()
 
 
-def append_new(spark: SparkSession, batch: DataFrame, path: str, kind: str, batch_seq: int) -> DataFrame:
+def distinct_ledger_rows(batch: DataFrame, cols: list[str], fund_codes: DataFrame | None = None) -> DataFrame:
+    """Each distinct row of ``cols`` once, with the smallest ``fund_code`` that gave it.
+
+    A row is its ledger columns: funds sharing a full name can give equal
+    rows, which are stored once, under the smallest fund code.  With
+    ``fund_codes`` (a small table of every code, such as the bank accounts)
+    each code is ranked once and the rows keep the smallest rank: an
+    integer minimum is a hash aggregation with map-side combining, where a
+    minimum over text would sort every row.  Codes missing from
+    ``fund_codes`` keep their own group, so no row is lost.
+    """
+    if fund_codes is None:
+        return batch.groupBy(*cols).agg(F.min("fund_code").alias("fund_code"))
+    ranks = fund_codes.select("fund_code").distinct().select(
+        "fund_code", F.dense_rank().over(Window.orderBy("fund_code")).alias("__rank")
+    )
+    ranks = checked_broadcast(ranks, "fund-code-ranks")
+    ranked = batch.join(ranks, "fund_code", "left").select(
+        *cols, "__rank", F.when(F.col("__rank").isNull(), F.col("fund_code")).alias("__unranked")
+    )
+    best = ranked.groupBy(*cols, "__unranked").agg(F.min("__rank").alias("__rank"))
+    named = best.join(ranks.withColumnRenamed("fund_code", "__code"), "__rank", "left")
+    return named.select(*cols, F.coalesce("__unranked", "__code").alias("fund_code"))
+
+
+def append_new(spark: SparkSession, batch: DataFrame, path: str, kind: str, batch_seq: int,
+               fund_codes: DataFrame | None = None) -> DataFrame:
     """Append the distinct batch rows not already stored, then return the full history.
 
-    ``batch`` carries the ledger columns and ``fund_code``.
+    ``batch`` carries the ledger columns and ``fund_code``; ``fund_codes``
+    (optional, see ``distinct_ledger_rows``) lists every fund code.  When
+    nothing is stored yet, every distinct row is new and no comparison with
+    the history is planned.
     """
     cols = ledger_columns(kind)
-    # A row is its ledger columns: funds sharing a full name can give equal rows,
-    # which are stored once, under the smallest fund code.
-    staged = batch.groupBy(*cols).agg(F.min("fund_code").alias("fund_code")).withColumn(
-        "month", month_of(F.col("date"))
-    )
-    stored = read_history(spark, path, kind)
-    fresh = new_rows(staged, stored, cols, keys=["month"])
-    write_history(fresh.drop("month"), path, kind, batch_seq)
+    staged = distinct_ledger_rows(batch, cols, fund_codes)
+    stored = _stored(spark, path, kind)
+    if stored is not None:
+        staged = staged.withColumn("month", month_of(F.col("date")))
+        staged = new_rows(staged, stored, cols, keys=["month"]).drop("month")
+    write_history(staged, path, kind, batch_seq)
     return read_history(spark, path, kind).select(*cols)
 
 

@@ -34,8 +34,12 @@ def has_null_cell(cells: Column) -> Column:
 
 
 def field(cells: str, header: str, name: str) -> Column:
-    """The cell under the header named ``name`` (trimmed header text), or null."""
-    pos = F.array_position(F.transform(F.col(header), lambda h: strip(h)), name)
+    """The cell under the header named ``name``, or null.
+
+    ``header`` holds the trimmed header names (as ``file_headers`` gives
+    them), so a row only searches a short array of names.
+    """
+    pos = F.array_position(F.col(header), name)
     return F.get(F.col(cells), (pos - 1).cast("int"))
 
 
@@ -43,13 +47,15 @@ def file_headers(rows: DataFrame, header_rule: Column) -> DataFrame:
     """Per file: the first row passing ``header_rule`` as (file_id, header_row, header).
 
     ``header_rule`` is a boolean expression over a row; the earliest passing
-    row of each file wins.  A partial aggregation, so it is skew-safe.
+    row of each file wins.  A partial aggregation, so it is skew-safe.  The
+    header names are trimmed here, once per file, not on every data row.
     """
     first = F.min(F.when(header_rule, F.struct(F.col("row_no").alias("r"), F.col("cells").alias("h"))))
     return (
         rows.groupBy("file_id").agg(first.alias("__h"))
         .where(F.col("__h").isNotNull())
-        .select("file_id", F.col("__h.r").alias("header_row"), F.col("__h.h").alias("header"))
+        .select("file_id", F.col("__h.r").alias("header_row"),
+                F.transform(F.col("__h.h"), lambda h: strip(h)).alias("header"))
     )
 
 
@@ -77,9 +83,12 @@ def file_layout(bank_code: Column, filename: Column) -> Column:
 
 
 def promote_header(rows: DataFrame, layout_col: str = "layout") -> DataFrame:
-    """Rows after each file's header row, with the header attached as ``header``.
+    """Rows after each file's header row, with its trimmed header names attached as ``header``.
 
-    ``rows`` carries file_id, row_no, cells and a layout column.
+    ``rows`` carries file_id, row_no, cells and a layout column.  The
+    header table has one row per file; adaptive execution broadcasts it
+    when its measured size is small and otherwise joins on file_id (with
+    skew splitting).
     """
     headers = file_headers(rows, header_rule_for(F.col(layout_col)))
     return rows.join(headers, "file_id", "inner").where(F.col("row_no") > F.col("header_row"))
@@ -87,7 +96,7 @@ def promote_header(rows: DataFrame, layout_col: str = "layout") -> DataFrame:
 
 def header_pairs(promoted: DataFrame) -> DataFrame:
     """(file_id, row_no, name, value): one pair per header cell position."""
-    z = F.arrays_zip(F.transform("header", lambda h: strip(h)).alias("name"), F.col("cells").alias("value"))
+    z = F.arrays_zip(F.col("header").alias("name"), F.col("cells").alias("value"))
     return promoted.select("file_id", "row_no", F.explode(z).alias("p")).select(
         "file_id", "row_no", F.col("p.name").alias("name"), F.col("p.value").alias("value")
     ).where(F.col("name").isNotNull())

@@ -140,7 +140,7 @@ def daily_ledger(spark: SparkSession, root: str, kind: str, start=None, end=None
     start, end = default_range(t, start, end)
     path = history_path or new_run_dir(spark, f"history-{kind}")
     batch = statement_batch(t, kind, start, end)
-    return history.append_new(spark, batch.rows, path, kind, arrival_sequence())
+    return history.append_new(spark, batch.rows, path, kind, arrival_sequence(), t.bank_accounts)
 
 
 # ----------------------------------------------------------------- queries
