@@ -23,7 +23,7 @@ from ledgerloom import config
 from ledgerloom.functions import fx
 from ledgerloom.operators import banks, discovery, history
 from ledgerloom.operators import rows as R
-from ledgerloom.operators.common import checked_broadcast, union_all
+from ledgerloom.operators.common import checked_broadcast, materialize, union_all
 from ledgerloom.schemas import ledger_columns
 from ledgerloom.session import arrival_sequence, new_run_dir, prepare
 from ledgerloom.sources.tables import Tables
@@ -62,9 +62,20 @@ def rate_table(t: Tables, dates: DataFrame) -> DataFrame:
     return checked_broadcast(fx.rate_maps(rates), "rates")
 
 
+def chosen_rows(sheet_rows: DataFrame, statements: DataFrame, kind: str) -> DataFrame:
+    """The rows of ``sheet_rows`` that belong to a chosen file, materialized once."""
+    files = statements.select("file_id").distinct()
+    return materialize(sheet_rows.join(files, "file_id", "left_semi"), f"sheet-rows-{kind}")
+
+
 def extract(t: Tables, kind: str, statements: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Run the five layouts of ``kind``; returns (tagged rows, failed statements)."""
-    sheet_rows = t.sheet_rows
+    """Run the five layouts of ``kind``; returns (tagged rows, failed statements).
+
+    The cell rows of the chosen files are read from ``sheet_rows`` once and
+    written under the shared folder; every layout then reads that subset,
+    so the large table is scanned once per kind, not once per layout.
+    """
+    sheet_rows = chosen_rows(t.sheet_rows, statements, kind)
     errors = banks.decode_errors(sheet_rows)
     csv_rows = R.scan_csv_bodies(t.csv_bodies.join(statements.where(F.col("bank_code") == "SAXO").select("file_id"),
                                                    "file_id", "left_semi"))
