@@ -101,8 +101,10 @@ def distinct_ledger_rows(batch: DataFrame, cols: list[str], fund_codes: DataFram
     ``fund_codes`` (a small table of every code, such as the bank accounts)
     each code is ranked once and the rows keep the smallest rank: an
     integer minimum is a hash aggregation with map-side combining, where a
-    minimum over text would sort every row.  Codes missing from
-    ``fund_codes`` keep their own group, so no row is lost.
+    minimum over text would sort every row.  When ``fund_codes`` lists
+    every code of the batch (as the bank accounts do for the daily ledger,
+    whose statements come from them) the result equals the plain minimum;
+    a code missing from it keeps its rows apart, so no row is lost.
     """
     if fund_codes is None:
         return batch.groupBy(*cols).agg(F.min("fund_code").alias("fund_code"))

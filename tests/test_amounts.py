@@ -50,3 +50,13 @@ def test_integer_boolean_timestamp(spark):
     assert _one(spark, A.cast_boolean("raw"), ["T", "no", "-", "Yes", "y"]) == [True, False, None, True, True]
     got = _one(spark, A.cast_timestamp("raw"), ["5-Nov-2025 13:4:5", "2025-11-05", "junk"])
     assert got == [dt.datetime(2025, 11, 5, 13, 4, 5), dt.datetime(2025, 11, 5), None]
+
+
+def test_strip_matches_unicode_regex_trim(spark):
+    from pyspark.sql import functions as F
+
+    odd = ["", " ", "x", " x ", "\tab c\n", "　x ", " \u0085y ", "​x", "\x1cz\x1f", None,
+           "  a  b  ", "   "]
+    df = spark.createDataFrame([(s,) for s in odd], "s string")
+    got = df.select(A.strip(F.col("s")).alias("a"), F.regexp_replace("s", r"(?U)^\s+|\s+$", "").alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in got)

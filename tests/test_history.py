@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.functions import dates as D
 from ledgerloom.operators import history
@@ -15,6 +16,7 @@ from ledgerloom.schemas import CASH_LEDGER, ledger_columns
 from ledgerloom.sources import workbooks
 
 COLS = ledger_columns("cash")
+WITH_CODE = StructType([*CASH_LEDGER.fields, StructField("fund_code", StringType())])
 
 
 def _row(fund, amount, account="A1", currency="EUR"):
@@ -106,3 +108,39 @@ def test_workbook_round_trip(spark):
     amounts = sorted(float(r["cells"][6]) for r in cells if r["file_id"] != 9 and r["row_no"] > 0)
     assert amounts == [0.0, 1.0, 2.0, 3.0, 4.0]
     assert [r["error"] is not None for r in cells if r["file_id"] == 9] == [True]
+
+
+def test_distinct_rows_ranked_codes_match_plain_minimum(spark):
+    # Codes HV and AB share the fund name F; G has codes WR and ZZ; null rows are odd on purpose.
+    rows = [
+        (*_row("F", 1.0), "HV"), (*_row("F", 1.0), "AB"), (*_row("F", 1.0), "HV"),
+        (*_row("F", 2.0), "HV"), (*_row("G", 3.0), "ZZ"), (*_row("G", 3.0), "WR"),
+        (*_row(None, None, account=None), "HV"), (*_row(None, None, account=None), "AB"),
+    ]
+    batch = spark.createDataFrame(rows, WITH_CODE)
+    codes = spark.createDataFrame([("HV",), ("AB",), ("WR",), ("AB",), ("ZZ",)], "fund_code string")
+    ranked = history.distinct_ledger_rows(batch, COLS, codes)
+    plain = history.distinct_ledger_rows(batch, COLS)
+    assert sorted(map(tuple, ranked.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert ranked.count() == 4
+    assert ranked.where(F.col("amount_ccy") == 1.0).select("fund_code").collect()[0][0] == "AB"
+
+
+def test_distinct_rows_keep_unlisted_codes_apart(spark):
+    rows = [(*_row("G", 3.0), "ZZ"), (*_row("G", 3.0), "WR"), (*_row("G", 3.0), "ZZ")]
+    batch = spark.createDataFrame(rows, WITH_CODE)
+    codes = spark.createDataFrame([("WR",)], "fund_code string")
+    out = history.distinct_ledger_rows(batch, COLS, codes)
+    assert sorted(r[0] for r in out.select("fund_code").collect()) == ["WR", "ZZ"]
+
+
+def test_append_into_existing_history_adds_only_new_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
+    codes = spark.createDataFrame([("HV",)], "fund_code string")
+    first = _df(spark, [_row("F", 1.0)]).withColumn("fund_code", F.lit("HV"))
+    history.append_new(spark, first, path, "cash", 1, codes)
+    both = _df(spark, [_row("F", 1.0), _row("F", 2.0)]).withColumn("fund_code", F.lit("HV"))
+    out = history.append_new(spark, both, path, "cash", 2, codes)
+    assert sorted(r[0] for r in out.select("amount_ccy").collect()) == [1.0, 2.0]
+    seqs = history.read_history(spark, path, "cash").groupBy("batch_seq").count().collect()
+    assert sorted((r[0], r[1]) for r in seqs) == [(1, 1), (2, 1)]
