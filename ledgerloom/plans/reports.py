@@ -70,3 +70,41 @@ def statement_restatements(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     t = Tables(spark, root)
     return rep.restatements(t.statement_files, rep.content_digests(t.sheet_rows, t.csv_bodies, t.page_texts))
+
+
+# Reference SQL (DuckDB, tables as views) for the ledger reports, each over the
+# ledger's own reference SQL with an empty starting history.
+CASH_BY_CURRENCY_DAILY_SQL = "WITH ledger AS (" + L.DAILY_CASH_LEDGER_SQL + """)
+SELECT date, fund, bank, currency, sum(amount_eur) AS amount_eur, count(*) AS rows,
+       count(*) FILTER (WHERE amount_eur IS NULL) AS missing_eur
+FROM ledger GROUP BY date, fund, bank, currency
+"""
+
+MARGIN_DEFICIT_REPORT_SQL = "WITH ledger AS (" + L.DAILY_COLLATERAL_LEDGER_SQL + """),
+sums AS (SELECT date, fund, bank, sum(net_excess) AS net_excess FROM ledger GROUP BY date, fund, bank)
+SELECT date, fund, bank, net_excess,
+       CAST(dense_rank() OVER (PARTITION BY date ORDER BY net_excess) AS INTEGER) AS rank
+FROM sums WHERE net_excess < 0
+"""
+
+COLLATERAL_DAY_CHANGE_SQL = "WITH ledger AS (" + L.DAILY_COLLATERAL_LEDGER_SQL + """),
+daily AS (
+  SELECT fund, bank, date, sum(total) AS total, sum(requirement) AS requirement
+  FROM ledger GROUP BY fund, bank, date
+)
+SELECT fund, bank, date, total, requirement, lag(date) OVER w AS prev_date,
+       total - lag(total) OVER w AS total_change, requirement - lag(requirement) OVER w AS requirement_change
+FROM daily WINDOW w AS (PARTITION BY fund, bank ORDER BY date)
+"""
+
+FUND_BANK_CONCENTRATION_SQL = "WITH ledger AS (" + L.DAILY_COLLATERAL_LEDGER_SQL + """),
+sums AS (SELECT date, fund, bank, sum(total) AS total FROM ledger GROUP BY date, fund, bank),
+ranked AS (
+  SELECT *, sum(total) OVER (PARTITION BY date, fund) AS all_total,
+         row_number() OVER (PARTITION BY date, fund ORDER BY total DESC NULLS LAST, bank) AS rk
+  FROM sums
+)
+SELECT date, fund, bank, total, CASE WHEN all_total <> 0 THEN total / all_total END AS share,
+       CAST(rk AS INTEGER) AS rank
+FROM ranked WHERE rk <= 3
+"""
