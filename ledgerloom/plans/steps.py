@@ -524,3 +524,37 @@ FROM bank_accounts k
 LEFT JOIN funds f ON f.fund_code = k.fund_code
 LEFT JOIN accts a ON a.bank_code = k.bank_code AND a.fund_code = k.fund_code
 """
+
+# Unicode White_Space as a regex character class for DuckDB, whose own \s is ASCII only.
+_WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+DROP_BLANK_ROWS_SQL = r"""
+SELECT file_id, sheet_name, page_no, table_no, row_no, cells FROM sheet_rows
+WHERE cells IS NOT NULL
+  AND len(list_filter(cells, lambda x: x IS NOT NULL AND NOT regexp_full_match(x, '""" + _WS_CLASS + r"""*'))) > 0
+"""
+
+STATEMENT_CSV_SCAN_SQL = r"""
+WITH lines AS (
+  SELECT file_id, list_transform(string_split(regexp_replace(body, '^\x{FEFF}', ''), chr(10)),
+                                 lambda x: regexp_replace(x, '\r+$', '')) AS l
+  FROM csv_bodies
+),
+parts AS (
+  SELECT file_id,
+         list_transform(string_split(l[1], ';'), lambda h: regexp_replace(h, '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g')) AS hdr,
+         list_filter(l[2:], lambda x: regexp_replace(x, '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g') <> '') AS data
+  FROM lines
+),
+rows AS (
+  SELECT file_id, hdr, unnest(data) AS line, generate_subscripts(data, 1) - 1 AS row_no FROM parts
+),
+vals AS (SELECT file_id, CAST(row_no AS INTEGER) AS row_no, hdr, string_split(line, ';') AS v FROM rows)
+SELECT file_id, row_no, v[list_position(hdr, 'Account')] AS account,
+       v[list_position(hdr, 'AccountCurrency')] AS account_currency,
+       TRY_CAST(nullif(regexp_replace(v[list_position(hdr, 'Balance')], '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g'), '') AS DOUBLE) AS balance,
+       TRY_CAST(nullif(regexp_replace(v[list_position(hdr, 'TotalEquity')], '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g'), '') AS DOUBLE) AS total_equity,
+       TRY_CAST(nullif(regexp_replace(v[list_position(hdr, 'ValueDateCashBalance')], '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g'), '') AS DOUBLE) AS value_date_cash_balance,
+       TRY_CAST(nullif(regexp_replace(v[list_position(hdr, 'AccountFunding')], '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g'), '') AS DOUBLE) AS account_funding
+FROM vals
+"""
