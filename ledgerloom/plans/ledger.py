@@ -626,3 +626,71 @@ SELECT DISTINCT fund, account, date, bank, currency, total + 0.0 AS total, im +
        requirement + 0.0 AS requirement, net_excess + 0.0 AS net_excess
 FROM all_rows
 """
+
+
+# Reference SQL (DuckDB, tables as views): the file chosen for every expected statement of both
+# kinds over the quote span, manifest first (not UBS), else the bank's own file tests.
+STATEMENT_FILE_RESOLVE_SQL = r"""
+WITH span AS (SELECT min(quote_date) AS a, max(quote_date) AS b FROM fx_quotes),
+days AS (
+  SELECT CAST(d AS DATE) AS date FROM span, generate_series(span.a, span.b, INTERVAL 1 DAY) g(d)
+  WHERE isodow(CAST(d AS DATE)) <= 5
+),
+funds AS (SELECT fund_code, min(fund_name) AS fund FROM bank_accounts GROUP BY ALL),
+accts AS (SELECT bank_code, fund_code, min(account) AS account FROM bank_accounts GROUP BY ALL),
+kinds AS (SELECT unnest(['cash', 'collateral']) AS kind),
+st AS (
+  SELECT d.date, p.fund_code, p.bank_code, k.kind, f.fund, a.account
+  FROM days d, (SELECT DISTINCT fund_code, bank_code FROM bank_accounts) p, kinds k
+  LEFT JOIN funds f ON f.fund_code = p.fund_code
+  LEFT JOIN accts a ON a.bank_code = p.bank_code AND a.fund_code = p.fund_code
+),
+manifest_first AS (
+  SELECT date, bank_code, fund_code, kind, arg_min(filename, (written_at, filename)) AS filename
+  FROM file_manifest GROUP BY ALL
+),
+by_name AS (SELECT bank_code, filename, min(file_id) AS file_id FROM statement_files GROUP BY ALL),
+cached AS (
+  SELECT s.date, s.fund_code, s.bank_code, s.kind, b.file_id, m.filename FROM st s
+  JOIN manifest_first m ON m.date = s.date AND m.bank_code = s.bank_code AND m.fund_code = s.fund_code
+                       AND m.kind = s.kind
+  JOIN by_name b ON b.bank_code = s.bank_code AND b.filename = m.filename
+  WHERE s.bank_code <> 'UBS'
+),
+top_cells AS (SELECT file_id, cells[1] AS c0 FROM sheet_rows WHERE row_no IN (0, 1)),
+first_sheets AS (SELECT DISTINCT file_id, sheet_name FROM sheet_rows WHERE row_no = 0 AND sheet_name IS NOT NULL),
+cands AS (
+  SELECT s.date, s.fund_code, s.bank_code, s.kind, f.file_id, f.filename FROM st s
+  JOIN statement_files f ON f.bank_code = s.bank_code
+  WHERE (s.bank_code = 'MS' AND contains(f.filename, strftime(s.date, '%Y%m%d')) AND contains(f.filename, s.account)
+         AND contains(f.filename, CASE WHEN s.kind = 'cash' THEN 'CashActivity' ELSE 'MarginSummary' END))
+     OR (s.bank_code = 'GS' AND contains(f.filename, strftime(s.date, '%d_%b_%Y'))
+         AND contains(f.filename, split_part(upper(trim(s.fund)), ' ', 1))
+         AND CASE WHEN s.kind = 'cash'
+                  THEN starts_with(f.filename, 'CASH_POSITIONS')
+                       AND (lower(f.filename) LIKE '%xls' OR lower(f.filename) LIKE '%xlsx')
+                  ELSE starts_with(f.filename, 'COLLATERAL_STATEMENT') AND lower(f.filename) LIKE '%pdf' END)
+     OR (s.bank_code = 'SAXO' AND contains(f.filename, strftime(s.date, '%d-%m-%Y'))
+         AND contains(f.filename, 'AccountStatement') AND contains(f.filename, s.account))
+     OR (s.bank_code = 'EDB' AND contains(f.filename, strftime(s.date, '%Y%m%d'))
+         AND contains(f.filename, replace(regexp_replace(trim(s.fund), '\s+', ' ', 'g'), ' ', '_')))
+     OR (s.bank_code = 'UBS' AND s.kind = 'cash' AND contains(f.filename, 'Holdings') AND contains(f.filename, s.account)
+         AND (lower(f.filename) LIKE '%xls' OR lower(f.filename) LIKE '%xlsx')
+         AND EXISTS (SELECT 1 FROM top_cells u WHERE u.file_id = f.file_id
+                     AND starts_with(u.c0, strftime(s.date, '%b ') || CAST(day(s.date) AS VARCHAR) || strftime(s.date, ', %Y'))))
+     OR (s.bank_code = 'UBS' AND s.kind = 'collateral' AND contains(f.filename, 'Collateral')
+         AND contains(f.filename, s.account) AND (lower(f.filename) LIKE '%xls' OR lower(f.filename) LIKE '%xlsx')
+         AND EXISTS (SELECT 1 FROM first_sheets h WHERE h.file_id = f.file_id
+                     AND ends_with(h.sheet_name, strftime(s.date, '%Y%m%d'))))
+),
+discovered AS (
+  SELECT date, fund_code, bank_code, kind, arg_min(file_id, (filename, file_id)) AS file_id,
+         min(filename) AS filename
+  FROM cands
+  WHERE (date, fund_code, bank_code, kind) NOT IN (SELECT (date, fund_code, bank_code, kind) FROM cached)
+  GROUP BY ALL
+)
+SELECT date, fund_code, bank_code, kind, file_id, filename, 'manifest' AS source FROM cached
+UNION ALL
+SELECT date, fund_code, bank_code, kind, file_id, filename, 'discovery' AS source FROM discovered
+"""

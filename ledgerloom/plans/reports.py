@@ -108,3 +108,10 @@ SELECT date, fund, bank, total, CASE WHEN all_total <> 0 THEN total / all_total
        CAST(rk AS INTEGER) AS rank
 FROM ranked WHERE rk <= 3
 """
+
+LATE_STATEMENTS_SQL = "WITH resolved AS (" + L.STATEMENT_FILE_RESOLVE_SQL + """)
+SELECT r.date, r.fund_code, r.bank_code, r.kind, r.file_id, f.received_at,
+       CAST(date_diff('day', r.date, CAST(f.received_at AS DATE)) AS INTEGER) AS lag_days
+FROM resolved r JOIN statement_files f ON f.file_id = r.file_id
+WHERE f.received_at > CAST(r.date + INTERVAL 2 DAY AS TIMESTAMP)
+"""
