@@ -558,3 +558,31 @@ SELECT file_id, row_no, v[list_position(hdr, 'Account')] AS account,
        TRY_CAST(nullif(regexp_replace(v[list_position(hdr, 'AccountFunding')], '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g'), '') AS DOUBLE) AS account_funding
 FROM vals
 """
+
+# NaN closes are tested by their text: DuckDB's isnan does not flag the NaN values stored in these files.
+FX_DAILY_RATES_SQL = """
+WITH span AS (SELECT min(quote_date) AS a, max(quote_date) AS b FROM fx_quotes),
+days AS (SELECT CAST(d AS DATE) AS date FROM span, generate_series(span.a, span.b, INTERVAL 1 DAY) g(d)),
+valid_q AS (
+  SELECT * FROM fx_quotes
+  WHERE ticker IN ('EURUSD=X', 'EURCHF=X', 'EURGBP=X', 'EURJPY=X', 'EURAUD=X')
+    AND close IS NOT NULL AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%'
+),
+complete AS (SELECT quote_date FROM valid_q GROUP BY quote_date HAVING count(DISTINCT ticker) = 5),
+nearest AS (
+  SELECT d.date,
+         (SELECT max(quote_date) FROM complete c WHERE c.quote_date <= d.date) AS p,
+         (SELECT min(quote_date) FROM complete c WHERE c.quote_date >= d.date) AS n
+  FROM days d
+),
+source AS (
+  SELECT date, CASE WHEN p = date THEN p WHEN p IS NULL THEN n WHEN n IS NULL THEN p
+                    WHEN date_diff('day', p, date) < date_diff('day', date, n) THEN p ELSE n END AS src
+  FROM nearest
+)
+SELECT s.date AS rate_date, substr(upper(q.ticker), 4, 3) AS currency, max(q.close) AS rate, s.src AS source_date
+FROM source s JOIN valid_q q ON q.quote_date = s.src
+GROUP BY s.date, substr(upper(q.ticker), 4, 3), s.src
+UNION ALL
+SELECT date, 'EUR', 1.0, src FROM source WHERE src IS NOT NULL
+"""
