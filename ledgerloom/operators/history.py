@@ -108,6 +108,8 @@ def distinct_ledger_rows(batch: DataFrame, cols: list[str], fund_codes: DataFram
     """
     if fund_codes is None:
         return batch.groupBy(*cols).agg(F.min("fund_code").alias("fund_code"))
+    # Fund codes are a dimension (one per fund), so ranking the distinct codes in
+    # one ordered window is bounded; the written ranks are size-checked before broadcast.
     ranks = fund_codes.select("fund_code").distinct().select(
         "fund_code", F.dense_rank().over(Window.orderBy("fund_code")).alias("__rank")
     )
