@@ -586,3 +586,15 @@ GROUP BY s.date, substr(upper(q.ticker), 4, 3), s.src
 UNION ALL
 SELECT date, 'EUR', 1.0, src FROM source WHERE src IS NOT NULL
 """
+
+DOCUMENTS_TO_LINES_SQL = r"""
+WITH pages AS (SELECT file_id, page_no, any_value(text) AS text FROM page_texts GROUP BY file_id, page_no),
+lines AS (
+  SELECT file_id, page_no,
+         list_filter(list_transform(regexp_split_to_array(text, '\r\n|\r|\n'),
+                                    lambda x: regexp_replace(x, '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g')),
+                     lambda x: x <> '' AND NOT regexp_full_match(x, '[""" + config.BOX_DRAWING_CHARS + r"""]+')) AS l
+  FROM pages
+)
+SELECT file_id, page_no, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS line_no, unnest(l) AS line FROM lines
+"""
