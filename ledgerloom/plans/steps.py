@@ -598,3 +598,33 @@ lines AS (
 )
 SELECT file_id, page_no, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS line_no, unnest(l) AS line FROM lines
 """
+
+HEADER_PROMOTE_SQL = r"""
+WITH files AS (
+  SELECT file_id,
+         CASE WHEN bank_code = 'GS' AND starts_with(filename, 'CASH_POSITIONS') THEN 'gs_cash'
+              WHEN bank_code = 'MS' AND contains(filename, 'CashActivity') THEN 'ms_cash'
+              WHEN bank_code = 'EDB' THEN 'edb'
+              WHEN bank_code = 'UBS' AND contains(filename, 'Holdings') THEN 'ubs_cash' END AS layout
+  FROM statement_files
+),
+grid AS (
+  SELECT r.file_id, r.row_no, r.cells, f.layout FROM sheet_rows r JOIN files f ON f.file_id = r.file_id
+  WHERE f.layout IS NOT NULL AND r.cells IS NOT NULL
+),
+heads AS (
+  SELECT file_id, min(row_no) AS header_row, arg_min(cells, row_no) AS header FROM grid
+  WHERE (layout = 'gs_cash' AND row_no = 9) OR (layout IN ('ms_cash', 'edb') AND row_no = 0)
+     OR (layout = 'ubs_cash' AND row_no > 0 AND len(list_filter(cells, lambda x: x IS NULL)) = 0)
+  GROUP BY file_id
+),
+later AS (
+  SELECT g.file_id, g.row_no, g.cells, h.header FROM grid g JOIN heads h ON h.file_id = g.file_id
+  WHERE g.row_no > h.header_row
+),
+positions AS (SELECT *, unnest(range(1, len(header) + 1)) AS i FROM later)
+SELECT file_id, row_no,
+       regexp_replace(header[i], '^""" + _WS_CLASS + r"""+|""" + _WS_CLASS + r"""+$', '', 'g') AS name,
+       cells[i] AS value
+FROM positions WHERE header[i] IS NOT NULL
+"""
