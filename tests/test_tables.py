@@ -8,6 +8,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.plans import ingest, ledger, migrate, steps
 
@@ -83,6 +84,19 @@ def test_status_counts_match_ledger(spark, data_dir):
     assert status.where("status = 'missing' and file_id is not null").count() == 0
 
 
+def test_status_agrees_with_file_resolution(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    key = ["date", "fund_code", "bank_code", "kind"]
+    status = ledger.statement_status(spark, root)
+    assert status.count() == status.select(*key).distinct().count()
+    chosen = ledger.statement_file_resolve(spark, root).select(*key, F.col("file_id").alias("chosen"))
+    both = status.join(chosen, key, "full_outer")
+    assert both.where("status is null").count() == 0
+    assert both.where("not (file_id <=> chosen)").count() == 0
+    assert status.where("(rows > 0) <> (status = 'ok')").count() == 0
+    assert status.where("status not in ('ok', 'missing', 'empty', 'failed')").count() == 0
+
+
 def test_archive_rewrite_is_idempotent(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "archive")
