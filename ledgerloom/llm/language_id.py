@@ -6,7 +6,8 @@ in the same language needs few, long phrases; the language with the fewest
 phrases wins.
 
 Texts are parsed whole, in stretches of ``STRETCH`` bytes that advance side by
-side; a phrase ends with its stretch, for every language alike.
+side; a phrase ends with its stretch, for every language alike.  A character that
+the labelled text lacks counts as one more phrase.
 """
 
 from __future__ import annotations
