@@ -73,10 +73,14 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(s.isNull() | s.isin(*NULL_MARKERS), F.lit(None).cast("double")).when(neg, -value).otherwise(value)
 
 
+# Digits with at most one point and an exponent; Spark's own cast also takes suffixes such as "12d".
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def as_double(c: Column | str) -> Column:
     """Plain numeric text to double; empty or unparseable text is null."""
     s = strip(c)
-    return F.when(s != "", s).try_cast("double")
+    return F.when(s.rlike(PLAIN_NUMBER), s).try_cast("double")
 
 
 def cast_integer(c: Column | str) -> Column:

@@ -56,9 +56,10 @@ def expand_calendar(ranges: DataFrame, start: str = "start", end: str = "end", f
     month_steps = F.coalesce(*[F.when(f == k, F.lit(n)) for k, (u, n) in FREQUENCY_STEPS.items() if u == "months"])
     n_days = F.datediff(e, s)
     by_days = F.transform(F.sequence(F.lit(0), F.floor(n_days / day_steps).cast("int")), lambda k: F.date_add(s, k * day_steps))
+    # A month end may be clipped (30 January to 28 February), so one more step is tried and the end decides.
     n_months = F.floor(F.months_between(e, s)).cast("int")
     by_months = F.filter(
-        F.transform(F.sequence(F.lit(0), F.floor(n_months / month_steps).cast("int")), lambda k: F.add_months(s, k * month_steps)),
+        F.transform(F.sequence(F.lit(0), F.floor(n_months / month_steps).cast("int") + 1), lambda k: F.add_months(s, k * month_steps)),
         lambda d: d <= e,
     )
     dates = (

@@ -25,11 +25,6 @@ def kept_lines(text: Column) -> Column:
     return F.filter(lines, lambda x: (x != "") & ~x.rlike(BORDER_LINE))
 
 
-def java_quote(text: str) -> str:
-    """Quote literal text for a Java regular expression."""
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-
-
 def label_value(lines: Column, label: str) -> Column:
     """The first value of ``label`` in an array of lines, or null.
 
@@ -39,12 +34,13 @@ def label_value(lines: Column, label: str) -> Column:
     no word boundary, so ``Total Collateral Held 5`` yields ``Held 5`` and a
     bare ``Total Collateral:`` yields ``:``.
     """
-    same_line = "(?iU)^" + java_quote(label) + r"\s*:?\s*(.+?)\s*$"
     norm = F.transform(lines, lambda x: collapse_spaces(x))
     n = F.size(norm)
 
     def hit(x: Column, i: Column) -> Column:
-        rest = F.regexp_extract(x, same_line, 1)
+        behind = F.trim(F.substr(x, F.lit(len(label) + 1)))
+        value = F.when(behind.startswith(":"), F.trim(F.substr(behind, F.lit(2))))
+        rest = F.when(F.lower(x).startswith(label.lower()), F.when(value != "", value).otherwise(behind)).otherwise("")
         return (
             F.when(rest != "", rest)
             .when((F.lower(x) == label.lower()) & (i + 1 < n), F.get(norm, i + 1))

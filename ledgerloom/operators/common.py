@@ -1,4 +1,4 @@
-"""Shared plan helpers: materializing small tables, checked broadcasts, ordinals."""
+"""Shared plan helpers: materializing small tables, ordinals."""
 
 from __future__ import annotations
 
@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import new_run_dir
 
-# Largest row count a derived dimension table may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
     This cuts the lineage (a lost executor recomputes from the written
-    files, not from the raw inputs) and lets later row counts come from the
-    Parquet footers.
+    files, not from the raw inputs), and Spark knows the size of the result in
+    bytes when it decides whether to broadcast it.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
@@ -24,17 +20,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def checked_broadcast(df: DataFrame, label: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize a derived table and mark it for broadcast only when it is small.
-
-    The row count is measured on the written table, so the broadcast side is
-    bounded by ``max_rows``; a larger table is returned unmarked and the join
-    falls back to a shuffle join (with adaptive skew splitting).
-    """
-    table = materialize(df, label)
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def null_safe_keys(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """Join condition equal on every column, nulls equal to nulls."""
     cond = None

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date_literal
-from ledgerloom.operators.common import balanced_partitions, checked_broadcast, null_safe_keys
+from ledgerloom.operators.common import balanced_partitions, materialize, null_safe_keys
 from ledgerloom.schemas import history_schema, ledger_columns
 
 PARTITIONS = ["fund_code", "month"]
@@ -109,11 +109,11 @@ def distinct_ledger_rows(batch: DataFrame, cols: list[str], fund_codes: DataFram
     if fund_codes is None:
         return batch.groupBy(*cols).agg(F.min("fund_code").alias("fund_code"))
     # Fund codes are a dimension (one per fund), so ranking the distinct codes in
-    # one ordered window is bounded; the written ranks are size-checked before broadcast.
+    # one ordered window is bounded.
     ranks = fund_codes.select("fund_code").distinct().select(
         "fund_code", F.dense_rank().over(Window.orderBy("fund_code")).alias("__rank")
     )
-    ranks = checked_broadcast(ranks, "fund-code-ranks")
+    ranks = materialize(ranks, "fund-code-ranks")
     ranked = batch.join(ranks, "fund_code", "left").select(
         *cols, "__rank", F.when(F.col("__rank").isNull(), F.col("fund_code")).alias("__unranked")
     )

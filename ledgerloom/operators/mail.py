@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,7 +197,9 @@ def compiles(spark, pattern: str) -> bool:
         return False
     try:
         spark.range(1).select(F.lit("").rlike("(?iU)" + pattern)).collect()
-    except Exception:
+    except SparkRuntimeException as e:
+        if e.getCondition() != "INVALID_PARAMETER_VALUE.PATTERN":
+            raise
         return False
     return True
 

@@ -120,8 +120,9 @@ def content_digests(sheet_rows: DataFrame, csv_bodies: DataFrame, page_texts: Da
             F.count(F.lit(1)).alias("n"), F.sum(lo).alias("lo"), F.sum(hi).alias("hi")
         )
 
-    sheets = per_file(sheet_rows, [F.col("sheet_name"), F.col("page_no"), F.col("table_no"), F.col("row_no"),
-                                   F.col("cells"), F.col("error")])
+    sheets = per_file(sheet_rows, [F.coalesce("page_no", F.lit(-1)), F.coalesce("table_no", F.lit(-1)), F.col("row_no"),
+                                   # Hashes skip nulls, so a null cell is marked to keep its place.
+                                   F.transform("cells", lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("")))])
     bodies = per_file(csv_bodies, [F.col("body")])
     texts = per_file(page_texts.dropDuplicates(["file_id", "page_no"]), [F.col("page_no"), F.col("text")])
     return sheets.unionByName(bodies).unionByName(texts).groupBy("file_id").agg(

@@ -109,13 +109,20 @@ def edb_allowed(type_col: Column, desc_col: Column, kind: str) -> Column:
 
 # ------------------------------------------------------------------ CSV bodies
 
+CSV_AMOUNTS = ["balance", "total_equity", "value_date_cash_balance", "account_funding"]
+
+
 def scan_csv_bodies(bodies: DataFrame) -> DataFrame:
-    """Semicolon CSV bodies to typed rows, binding values by header name.
+    """Semicolon CSV bodies to typed rows: the four amounts are doubles (empty or unparseable text is null)."""
+    return csv_body_texts(bodies).withColumns({c: as_double(c) for c in CSV_AMOUNTS})
+
+
+def csv_body_texts(bodies: DataFrame) -> DataFrame:
+    """Semicolon CSV bodies to rows of texts as written, binding values by header name.
 
     The first line is the header; a byte-order mark and trailing carriage
     returns are removed; empty data lines are skipped; row_no counts the
-    kept data lines from 0.  Account texts are kept as written, the four
-    amounts are doubles (empty or unparseable text is null).
+    kept data lines from 0.
     """
     body = F.regexp_replace(F.col("body"), "^﻿", "")
     lines = F.transform(F.split(body, "\n"), lambda x: F.regexp_replace(x, "\r+$", ""))
@@ -132,10 +139,10 @@ def scan_csv_bodies(bodies: DataFrame) -> DataFrame:
         F.col("row_no").cast("int").alias("row_no"),
         get("Account").alias("account"),
         get("AccountCurrency").alias("account_currency"),
-        as_double(get("Balance")).alias("balance"),
-        as_double(get("TotalEquity")).alias("total_equity"),
-        as_double(get("ValueDateCashBalance")).alias("value_date_cash_balance"),
-        as_double(get("AccountFunding")).alias("account_funding"),
+        get("Balance").alias("balance"),
+        get("TotalEquity").alias("total_equity"),
+        get("ValueDateCashBalance").alias("value_date_cash_balance"),
+        get("AccountFunding").alias("account_funding"),
     )
 
 

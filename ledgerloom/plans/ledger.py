@@ -23,7 +23,7 @@ from ledgerloom import config
 from ledgerloom.functions import fx
 from ledgerloom.operators import banks, discovery, history
 from ledgerloom.operators import rows as R
-from ledgerloom.operators.common import checked_broadcast, materialize, union_all
+from ledgerloom.operators.common import materialize, union_all
 from ledgerloom.schemas import ledger_columns
 from ledgerloom.session import arrival_sequence, new_run_dir, prepare
 from ledgerloom.sources.tables import Tables
@@ -59,7 +59,7 @@ def resolved(t: Tables, start, end, kinds=config.KINDS) -> DataFrame:
 def rate_table(t: Tables, dates: DataFrame) -> DataFrame:
     """Per-date rate maps for the given dates, materialized and broadcast when small."""
     rates = fx.daily_rates(t.fx_quotes, dates.select(F.col("date").alias("rate_date")).distinct())
-    return checked_broadcast(fx.rate_maps(rates), "rates")
+    return materialize(fx.rate_maps(rates), "rates")
 
 
 def chosen_rows(sheet_rows: DataFrame, statements: DataFrame, kind: str) -> DataFrame:
@@ -109,7 +109,7 @@ def resolve_run(t: Tables, start, end, kinds=config.KINDS) -> Resolution:
     """Expected statements, their chosen files and the rates of their dates, computed once per run."""
     exp = expected(t, start, end, kinds)
     res = discovery.resolve_files(exp, t.statement_files, t.sheet_rows, t.file_manifest, t.bank_accounts)
-    st = checked_broadcast(discovery.enrich(res, t.bank_accounts), "statements")
+    st = materialize(discovery.enrich(res, t.bank_accounts), "statements")
     return Resolution(exp, st, rate_table(t, st))
 
 
@@ -192,7 +192,7 @@ def bank_rows(spark: SparkSession, root: str, bank: str, kind: str, start=None,
     start, end = default_range(t, start, end)
     exp = expected(t, start, end, (kind,)).where(F.col("bank_code") == bank)
     res = discovery.resolve_files(exp, t.statement_files, t.sheet_rows, t.file_manifest, t.bank_accounts)
-    st = checked_broadcast(discovery.enrich(res, t.bank_accounts), f"statements-{bank}-{kind}")
+    st = materialize(discovery.enrich(res, t.bank_accounts), f"statements-{bank}-{kind}")
     rates = rate_table(t, st)
     rows, failed = extract(t, kind, st, rates)
     return rows.where(F.col("bank_code") == bank).join(failed, KEY, "left_anti").select(*ledger_columns(kind))

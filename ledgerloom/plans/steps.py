@@ -23,7 +23,7 @@ from ledgerloom.operators.common import union_all
 from ledgerloom.plans import ledger as L
 from ledgerloom.plans import migrate
 from ledgerloom.schemas import ledger_columns
-from ledgerloom.session import prepare
+from ledgerloom.session import arrival_sequence, new_run_dir, prepare
 from ledgerloom.sources.tables import Tables
 
 
@@ -172,8 +172,8 @@ def amount_columns_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_table_cast(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct cell text typed as double, integer, boolean, date and timestamp."""
-    cells = _t(spark, root).sheet_rows.select(F.explode("cells").alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    """Every cell text typed as double, integer, boolean, date and timestamp."""
+    cells = _t(spark, root).sheet_rows.select(F.explode("cells").alias("raw")).where(F.col("raw").isNotNull())
     return cells.select(
         "raw", A.cast_raw("raw", "double").alias("as_double"), A.cast_raw("raw", "bigint").alias("as_int"),
         A.cast_raw("raw", "boolean").alias("as_bool"), A.cast_raw("raw", "date").alias("as_date"),
@@ -409,9 +409,7 @@ def union_relaxed(spark: SparkSession, root: str) -> DataFrame:
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     """SAXO CSV text columns cast to a typed target schema, missing columns as typed nulls."""
     t = _t(spark, root)
-    text = R.scan_csv_bodies(t.csv_bodies).select(
-        "account", "account_currency", F.col("balance").cast("string").alias("balance"),
-    )
+    text = R.csv_body_texts(t.csv_bodies)
     target = [("account", "string"), ("account_currency", "string"), ("balance", "double"), ("total_equity", "double")]
     return conform(text, target)
 
@@ -452,11 +450,18 @@ def history_new_rows(spark: SparkSession, root: str, start=None, end=None) -> Da
 
 
 def history_merge(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Migrated cash history and the cash batch of the range, each distinct row once."""
+    """Migrated cash history and the cash batch of the range, each distinct row once.
+
+    The batch's new rows are appended to a stored copy of the history, with an
+    arrival sequence later than the history's own.
+    """
     t = _t(spark, root)
     s, e = L.default_range(t, start, end)
     batch = L.statement_batch(t, config.CASH, s, e).rows
-    return history.merge(migrate.cash_rows(t.legacy_cash), batch, ledger_columns(config.CASH))
+    path = new_run_dir(spark, "history-merge")
+    migrated = migrate.cash_rows(t.legacy_cash)
+    history.replace_history(migrate.with_fund_code(migrated, t.bank_accounts), path, config.CASH, arrival_sequence())
+    return history.append_new(spark, batch, path, config.CASH, arrival_sequence(), t.bank_accounts).distinct()
 
 
 # Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
