@@ -302,12 +302,16 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials of every document in ``<root>/documents.parquet``: counts and spans."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     spans = F.col("found")
     basic = [r.kind for r in RULES[:3]]
     return docs.select("doc_id", secret_spans("text").alias("found")).select(
-        "doc_id", *[F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic],
+        "doc_id", *[_number(spans, kind).alias(f"n_{kind}") for kind in basic],
         F.sha2(_joined(F.filter(spans, lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
         _joined(spans).alias("spans"))
