@@ -105,12 +105,20 @@ class Languages:
 
 
 def fit_languages(labelled: DataFrame, text: str, language: str, key: str) -> Languages:
-    """Learn from a bounded sample: the documents of each language with the lowest hashes of ``key``."""
+    """Learn from a bounded sample: the documents of each language with the lowest hashes of ``key``.
+
+    The sample is chosen by hashes alone, so no other text is sorted or moved.
+    Repeated rows count once.
+    """
     known = labelled.filter(labelled[language].isNotNull() & (F.length(labelled[text]) > 0)).select(
         labelled[language].alias("language"), labelled[text].alias("text"), F.xxhash64(labelled[key]).alias("rank"))
-    nth = F.row_number().over(Window.partitionBy("language").orderBy("rank", "text"))
+    ranks = known.groupBy("language", "rank").agg(F.lit(1).alias("one"))
+    nth = F.row_number().over(Window.partitionBy("language").orderBy("rank"))
+    # At most SAMPLE_DOCUMENTS rows of two short values for each language of the model, so it is safe to broadcast.
+    chosen = F.broadcast(ranks.withColumn("nth", nth).filter(F.col("nth") <= SAMPLE_DOCUMENTS).select("language", "rank"))
+    start = F.min(F.substring("text", 1, SAMPLE_BYTES)).alias("text")
     samples: dict[str, list[bytes]] = {}
-    for r in known.withColumn("nth", nth).filter(F.col("nth") <= SAMPLE_DOCUMENTS).orderBy("language", "nth").collect():
+    for r in known.join(chosen, ["language", "rank"], "left_semi").groupBy("language", "rank").agg(start).orderBy("language", "rank").collect():
         samples.setdefault(r["language"], []).append(r["text"].encode())
     names = sorted(samples)
     return Languages(names, [parse_table(b" ".join(x[: SAMPLE_BYTES // len(samples[n]) + 1] for x in samples[n])) for n in names])
