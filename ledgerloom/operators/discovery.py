@@ -40,9 +40,7 @@ def bank_accounts(accounts: DataFrame) -> DataFrame:
 
 def enrich(keys: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add fund (full name; null for unknown codes), account, entity and table_page."""
-    funds = F.broadcast(fund_names(accounts))
-    accts = F.broadcast(bank_accounts(accounts))
-    return keys.join(funds, "fund_code", "left").join(accts, ["bank_code", "fund_code"], "left")
+    return keys.join(fund_names(accounts), "fund_code", "left").join(bank_accounts(accounts), ["bank_code", "fund_code"], "left")
 
 
 # ---------------------------------------------------- expected statements
@@ -218,24 +216,23 @@ def manifest_insert(manifest: DataFrame, resolved: DataFrame, written_at) -> Dat
 # ------------------------------------------------------------- resolution
 
 def resolve_files(expected: DataFrame, files: DataFrame, sheet_rows: DataFrame, manifest: DataFrame,
-                  accounts: DataFrame) -> DataFrame:
+                  accounts: DataFrame, codes=config.BANKS) -> DataFrame:
     """One file per expected statement that has one.
 
     A manifest entry whose file exists wins (not for UBS); otherwise the
-    smallest candidate filename, ties to the smallest file_id.
+    smallest candidate filename, ties to the smallest file_id.  ``codes`` are
+    the banks of the expected statements; sheets are read for UBS alone.
     Output: (date, fund_code, bank_code, kind, file_id, filename, source).
     """
     cached = manifest_resolve(expected, manifest, files).where(F.col("file_id").isNotNull()).select(
         *KEY, "file_id", "filename", F.lit("manifest").alias("source")
     )
-    by_name = match_by_name(expected, files, accounts)
-    ubs_cash = match_by_header_date(expected, files, sheet_rows, accounts).select(
-        "date", "fund_code", F.lit("UBS").alias("bank_code"), F.lit(config.CASH).alias("kind"), "file_id", "filename"
-    )
-    ubs_coll = match_by_sheet_name(expected, files, sheet_rows, accounts).select(
-        "date", "fund_code", F.lit("UBS").alias("bank_code"), F.lit(config.COLLATERAL).alias("kind"), "file_id", "filename"
-    )
-    cands = by_name.unionByName(ubs_cash).unionByName(ubs_coll).join(cached.select(*KEY), KEY, "left_anti")
+    cands = match_by_name(expected, files, accounts)
+    if "UBS" in codes:
+        for kind, match in ((config.CASH, match_by_header_date), (config.COLLATERAL, match_by_sheet_name)):
+            cands = cands.unionByName(match(expected, files, sheet_rows, accounts).select(
+                "date", "fund_code", F.lit("UBS").alias("bank_code"), F.lit(kind).alias("kind"), "file_id", "filename"))
+    cands = cands.join(cached.select(*KEY), KEY, "left_anti")
     best = cands.groupBy(*KEY).agg(F.min(F.struct("filename", "file_id")).alias("b")).select(
         *KEY, F.col("b.file_id").alias("file_id"), F.col("b.filename").alias("filename"), F.lit("discovery").alias("source")
     )

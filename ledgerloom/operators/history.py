@@ -42,16 +42,31 @@ def read_history(spark: SparkSession, path: str, kind: str, fund_code: str | Non
     return df
 
 
-def _stored(spark: SparkSession, path: str, kind: str) -> DataFrame | None:
-    """The stored history at ``path``, or None when nothing was ever written there."""
+def _written(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was ever written there."""
     try:
-        return spark.read.schema(history_schema(kind)).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None
         raise
 
 
+def _replacements(path: str) -> str:
+    return f"{path.rstrip('/')}-replaced"
+
+
+def _stored(spark: SparkSession, path: str, kind: str) -> DataFrame | None:
+    """The stored rows that count at ``path``: of a replaced fund, those of its last replacement and later."""
+    rows = _written(spark, path, history_schema(kind))
+    replaced = _written(spark, _replacements(path), "fund_code string, since long")
+    if rows is None or replaced is None:
+        return rows
+    since = replaced.groupBy("fund_code").agg(F.max("since").alias("since"))
+    current = F.col("since").isNull() | (F.col("batch_seq") >= F.col("since"))
+    return rows.join(since, "fund_code", "left").where(current).select(*rows.columns)
+
+
 def write_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> None:
     """Append rows (ledger columns plus ``fund_code``) to the history at ``path``."""
     out = rows.select(
@@ -62,16 +77,20 @@ def write_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> None
 
 
 def replace_history(rows: DataFrame, path: str, kind: str, batch_seq: int) -> None:
-    """Write rows sorted by date, replacing the (fund_code, month) partitions they touch."""
+    """Write rows sorted by date as the whole history of their funds.
+
+    What was stored for these funds before stays on disk but no longer counts,
+    months that the new rows lack included.  The note that says so is written
+    last; after a stop in between, running again gives the right history.
+    """
     out = rows.select(
         *ledger_columns(kind), F.lit(batch_seq).cast("long").alias("batch_seq"), "fund_code",
         month_of(F.col("date")).alias("month"),
     )
-    (
-        balanced_partitions(out, PARTITIONS).sortWithinPartitions(*PARTITIONS, "date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS).parquet(path)
-    )
+    balanced_partitions(out, PARTITIONS).sortWithinPartitions(*PARTITIONS, "date").write.mode("append").partitionBy(
+        *PARTITIONS).parquet(path)
+    rows.select("fund_code").distinct().withColumn("since", F.lit(batch_seq).cast("long")).write.mode("append").parquet(
+        _replacements(path))
 
 
 def new_rows(batch: DataFrame, history: DataFrame, columns: list[str], keys: list[str] | None = None) -> DataFrame:

@@ -12,6 +12,42 @@ from pyspark.sql import functions as F
 
 from ledgerloom import config
 from ledgerloom.functions.dates import utc_day
+from ledgerloom.functions.fx import to_eur
+
+
+def covered_weeks(cash: DataFrame, collateral: DataFrame, funds: DataFrame) -> DataFrame:
+    """Rows of both ledgers for each of the ``funds`` and week (from Monday) in which it has both kinds."""
+    rows = cash.withColumn("kind", F.lit(config.CASH)).unionByName(
+        collateral.withColumn("kind", F.lit(config.COLLATERAL)), allowMissingColumns=True)
+    rows = rows.withColumn("week_start", F.date_trunc("week", "date").cast("date")).join(funds, "fund", "left_semi")
+    both = rows.groupBy("fund", "week_start").agg((F.min("kind") < F.max("kind")).alias("both")).where("both")
+    columns = [c for c in rows.columns if c not in ("week_start", "kind", "fund")]
+    return rows.join(both, ["fund", "week_start"], "left_semi").select("week_start", "kind", "fund", *columns)
+
+
+def reconcile(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows and EUR totals of two cash ledgers per (date, fund, bank), and new minus old.
+
+    Amounts that are null or NaN are left out of the totals.
+    """
+    key = ["date", "fund", "bank"]
+    total = F.sum(F.when(~F.isnan("amount_eur"), F.col("amount_eur")))
+    side = lambda rows, name: rows.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias(f"{name}_rows"), total.alias(f"{name}_eur"))
+    zero = F.lit(0.0)
+    difference = F.when(F.coalesce("old_eur", "new_eur").isNotNull(), F.coalesce("new_eur", zero) - F.coalesce("old_eur", zero))
+    return side(old, "old").join(side(new, "new"), key, "full").select(
+        *key, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("old_rows", "new_rows")], "old_eur", "new_eur",
+        difference.alias("difference"))
+
+
+def collateral_by_currency(rows: DataFrame, measures: list[str]) -> DataFrame:
+    """EUR sums of ``measures`` per (date, fund, bank, currency).
+
+    Rows marked ``in_currency`` are converted at their ``rates``; the others are in EUR, whatever their currency says.
+    """
+    eur = rows.withColumns({m: F.when(F.col("in_currency"), to_eur(m, "currency")).otherwise(F.col(m)) for m in measures})
+    return eur.groupBy("date", "fund", "bank", "currency").agg(
+        *[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("rows"), F.count_if(F.col("total").isNull()).alias("missing_eur"))
 
 
 def cash_by_currency_daily(cash: DataFrame) -> DataFrame:

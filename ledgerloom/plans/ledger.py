@@ -68,30 +68,34 @@ def chosen_rows(sheet_rows: DataFrame, statements: DataFrame, kind: str) -> Data
     return materialize(sheet_rows.join(files, "file_id", "left_semi"), f"sheet-rows-{kind}")
 
 
-def extract(t: Tables, kind: str, statements: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Run the five layouts of ``kind``; returns (tagged rows, failed statements).
+def extract(t: Tables, kind: str, statements: DataFrame, rates: DataFrame, codes=config.BANKS) -> tuple[DataFrame, DataFrame]:
+    """Run the layouts of the banks ``codes`` for ``kind``; returns (tagged rows, failed statements).
 
-    The cell rows of the chosen files are read from ``sheet_rows`` once and
-    written under the shared folder; every layout then reads that subset,
-    so the large table is scanned once per kind, not once per layout.
+    Only the tables that these layouts need are read.  For several banks, the
+    cell rows of the chosen files are read from ``sheet_rows`` once and written
+    under the shared folder, so the large table is not scanned for each layout.
     """
-    sheet_rows = chosen_rows(t.sheet_rows, statements, kind)
-    errors = banks.decode_errors(sheet_rows)
-    csv_rows = R.scan_csv_bodies(t.csv_bodies.join(statements.where(F.col("bank_code") == "SAXO").select("file_id"),
-                                                   "file_id", "left_semi"))
-    if kind == config.CASH:
-        parts = [
-            banks.cash_sheets(statements, sheet_rows, rates, errors),
-            banks.cash_saxo(statements, csv_rows, rates),
-        ]
-    else:
-        parts = [
-            banks.collateral_ms(statements, sheet_rows, errors),
-            banks.collateral_gs(statements, t.page_texts, rates),
-            banks.collateral_saxo(statements, csv_rows),
-            banks.collateral_ubs(statements, sheet_rows, rates, errors),
-            banks.collateral_edb(statements, sheet_rows, rates, errors),
-        ]
+    in_sheets = [b for b in codes if b in (banks.CASH_SHEETS if kind == config.CASH else ("MS", "UBS", "EDB"))]
+    parts = []
+    if in_sheets:
+        sheet_rows = chosen_rows(t.sheet_rows, statements, kind) if len(in_sheets) > 1 else t.sheet_rows.join(
+            statements.select("file_id").distinct(), "file_id", "left_semi")
+        errors = banks.decode_errors(sheet_rows)
+        if kind == config.CASH:
+            parts.append(banks.cash_sheets(statements, sheet_rows, rates, errors, in_sheets))
+        else:
+            if "MS" in codes:
+                parts.append(banks.collateral_ms(statements, sheet_rows, errors))
+            if "UBS" in codes:
+                parts.append(banks.collateral_ubs(statements, sheet_rows, rates, errors))
+            if "EDB" in codes:
+                parts.append(banks.collateral_edb(statements, sheet_rows, rates, errors))
+    if kind == config.COLLATERAL and "GS" in codes:
+        parts.append(banks.collateral_gs(statements, t.page_texts, rates))
+    if "SAXO" in codes:
+        csv_rows = R.scan_csv_bodies(t.csv_bodies.join(statements.where(F.col("bank_code") == "SAXO").select("file_id"),
+                                                       "file_id", "left_semi"))
+        parts.append(banks.cash_saxo(statements, csv_rows, rates) if kind == config.CASH else banks.collateral_saxo(statements, csv_rows))
     rows = union_all([p.rows for p in parts], banks.tagged_columns(kind))
     failed = union_all([p.checks for p in parts], [*KEY, "failed"]).groupBy(*KEY).agg(F.lit(True).alias("failed"))
     if kind == config.COLLATERAL:
@@ -103,22 +107,33 @@ class Resolution(NamedTuple):
     expected: DataFrame    # every expected statement of the run
     statements: DataFrame  # chosen file of each, enriched and materialized
     rates: DataFrame       # rate maps of the statement dates, materialized
+    codes: tuple[str, ...]  # banks of the run
 
 
-def resolve_run(t: Tables, start, end, kinds=config.KINDS) -> Resolution:
-    """Expected statements, their chosen files and the rates of their dates, computed once per run."""
-    exp = expected(t, start, end, kinds)
-    res = discovery.resolve_files(exp, t.statement_files, t.sheet_rows, t.file_manifest, t.bank_accounts)
+def resolve_run(t: Tables, start, end, kinds=config.KINDS, codes=config.BANKS, funds: list[str] | None = None) -> Resolution:
+    """Expected statements, their chosen files and the rates of their dates, computed once per run.
+
+    ``codes`` and ``funds`` (fund codes; None means all) limit the run to some banks and funds.
+    """
+    exp = expected(t, start, end, kinds).where(F.col("bank_code").isin(*codes))
+    if funds is not None:
+        exp = exp.where(F.col("fund_code").isin(*funds))
+    res = discovery.resolve_files(exp, t.statement_files, t.sheet_rows, t.file_manifest, t.bank_accounts, codes)
     st = materialize(discovery.enrich(res, t.bank_accounts), "statements")
-    return Resolution(exp, st, rate_table(t, st))
+    return Resolution(exp, st, rate_table(t, st), tuple(codes))
+
 
+def statement_batch(t: Tables, kind: str, start, end, run: Resolution | None = None, store: bool = False) -> Batch:
+    """Ledger rows of accepted statements and the status of every expected statement.
 
-def statement_batch(t: Tables, kind: str, start, end, run: Resolution | None = None) -> Batch:
-    """Ledger rows of accepted statements and the status of every expected statement."""
+    With ``store`` the rows are written first, so that using both parts reads the statements once.
+    """
     run = run or resolve_run(t, start, end, (kind,))
     st = run.statements.where(F.col("kind") == kind)
-    rows, failed = extract(t, kind, st, run.rates)
+    rows, failed = extract(t, kind, st, run.rates, run.codes)
+    failed = materialize(failed, f"failed-{kind}") if store else failed
     accepted = rows.join(failed, KEY, "left_anti")
+    accepted = materialize(accepted, f"accepted-{kind}") if store else accepted
     counts = accepted.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     status = (
         run.expected.where(F.col("kind") == kind)
@@ -139,19 +154,30 @@ def statement_batch(t: Tables, kind: str, start, end, run: Resolution | None = N
     return Batch(accepted, status)
 
 
-def daily_ledger(spark: SparkSession, root: str, kind: str, start=None, end=None, history_path: str | None = None) -> DataFrame:
+def daily_ledger(spark: SparkSession, root: str, kind: str, start=None, end=None, history_path: str | None = None,
+                 funds: list[str] | None = None) -> DataFrame:
     """Build the ledger of ``kind`` for a range and merge it into the stored history.
 
     Returns the full history after the run.  Without ``history_path`` a
     fresh history folder is taken under the shared folder (an empty
-    starting history).
+    starting history).  ``funds`` limits the run to these fund codes.  The status
+    of every expected statement is stored beside the history (``stored_status``).
     """
     prepare(spark)
     t = Tables(spark, root)
     start, end = default_range(t, start, end)
-    path = history_path or new_run_dir(spark, f"history-{kind}")
-    batch = statement_batch(t, kind, start, end)
-    return history.append_new(spark, batch.rows, path, kind, arrival_sequence(), t.bank_accounts)
+    path = (history_path or new_run_dir(spark, f"history-{kind}")).rstrip("/")
+    batch = statement_batch(t, kind, start, end, resolve_run(t, start, end, (kind,), funds=funds), store=True)
+    sequence = arrival_sequence()
+    batch.status.withColumn("batch_seq", F.lit(sequence)).write.mode("append").parquet(f"{path}-status")
+    return history.append_new(spark, batch.rows, path, kind, sequence, t.bank_accounts)
+
+
+def stored_status(spark: SparkSession, history_path: str) -> DataFrame:
+    """Status of every statement in the last run that looked for it, from the runs that built a history."""
+    runs = spark.read.parquet(f"{history_path.rstrip('/')}-status")
+    last = F.max_by(F.struct("file_id", "status", "rows"), "batch_seq").alias("last")
+    return runs.groupBy(*KEY).agg(last).select(*KEY, "last.*")
 
 
 # ----------------------------------------------------------------- queries
@@ -190,12 +216,8 @@ def bank_rows(spark: SparkSession, root: str, bank: str, kind: str, start=None,
     prepare(spark)
     t = Tables(spark, root)
     start, end = default_range(t, start, end)
-    exp = expected(t, start, end, (kind,)).where(F.col("bank_code") == bank)
-    res = discovery.resolve_files(exp, t.statement_files, t.sheet_rows, t.file_manifest, t.bank_accounts)
-    st = materialize(discovery.enrich(res, t.bank_accounts), f"statements-{bank}-{kind}")
-    rates = rate_table(t, st)
-    rows, failed = extract(t, kind, st, rates)
-    return rows.where(F.col("bank_code") == bank).join(failed, KEY, "left_anti").select(*ledger_columns(kind))
+    run = resolve_run(t, start, end, (kind,), (bank,))
+    return statement_batch(t, kind, start, end, run).rows.select(*ledger_columns(kind))
 
 
 def today_utc() -> dt.date:

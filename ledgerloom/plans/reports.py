@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import mail
+from ledgerloom import config
+from ledgerloom.operators import discovery, mail
 from ledgerloom.operators import reports as rep
 from ledgerloom.plans import ledger as L
+from ledgerloom.plans import migrate
+from ledgerloom.schemas import ledger_columns
 from ledgerloom.session import prepare
 from ledgerloom.sources.tables import Tables
 
@@ -72,6 +76,38 @@ def statement_restatements(spark: SparkSession, root: str) -> DataFrame:
     return rep.restatements(t.statement_files, rep.content_digests(t.sheet_rows, t.csv_bodies, t.page_texts))
 
 
+def history_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Migrated history rows of every fund and week that holds both cash and collateral."""
+    prepare(spark)
+    t = Tables(spark, root)
+    return rep.covered_weeks(migrate.cash_rows(t.legacy_cash), migrate.collateral_rows(t.legacy_collateral),
+                             t.bank_accounts.select(F.col("fund_name").alias("fund")))
+
+
+def migration_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The older cash ledger against the newly built one, per day, fund and bank that either has."""
+    prepare(spark)
+    t = Tables(spark, root)
+    start, end = L.default_range(t)
+    end = min(end, t.legacy_cash.agg(F.max("date")).first()[0] or end)
+    names = discovery.fund_names(t.bank_accounts).select(F.col("fund_code").alias("code"), F.col("fund").alias("name"))
+    old = migrate.cash_rows(t.legacy_cash).where(F.col("date").between(start, end))
+    named = old.join(names, old["fund"] == names["code"], "left").withColumn("fund", F.coalesce("name", "fund"))
+    new = L.statement_batch(t, config.CASH, start, end).rows
+    return rep.reconcile(named.select(*old.columns), new.select(*old.columns))
+
+
+def collateral_ledger_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Collateral in EUR per day, fund, bank and statement currency, account-currency amounts of SAXO included."""
+    prepare(spark)
+    t = Tables(spark, root)
+    start, end = L.default_range(t)
+    run = L.resolve_run(t, start, end, (config.COLLATERAL,))
+    rows = L.statement_batch(t, config.COLLATERAL, start, end, run).rows
+    once = rows.groupBy(*ledger_columns(config.COLLATERAL)).agg(F.max(F.col("bank_code") == "SAXO").alias("in_currency"))
+    return rep.collateral_by_currency(once.join(run.rates, once["date"] == run.rates["rate_date"], "left"), L.MEASURES)
+
+
 # Reference SQL (DuckDB, tables as views) for the ledger reports, each over the
 # ledger's own reference SQL with an empty starting history.
 CASH_BY_CURRENCY_DAILY_SQL = "WITH ledger AS (" + L.DAILY_CASH_LEDGER_SQL + """)

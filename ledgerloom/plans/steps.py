@@ -25,6 +25,7 @@ from ledgerloom.plans import migrate
 from ledgerloom.schemas import ledger_columns
 from ledgerloom.session import arrival_sequence, new_run_dir, prepare
 from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.workbooks import scan_workbooks
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -111,11 +112,10 @@ def statement_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workbook_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded first-sheet cells of every workbook file, with the sheet name and file name."""
-    t = _t(spark, root)
-    files = t.statement_files.where(F.lower("filename").rlike(r"\.xlsx?$")).select("file_id", "bank_code", "filename")
-    cells = t.sheet_rows.where(F.col("page_no").isNull()).select("file_id", "sheet_name", "row_no", "cells", "error")
-    return files.join(cells, "file_id", "inner")
+    """First-sheet cells of every mailed workbook; a file that is no workbook gives one row with its error."""
+    books = _t(spark, root).mailed_workbooks
+    return scan_workbooks(books.select(F.col("workbook_id").alias("file_id"), "content")).select(
+        "file_id", "sheet_name", "row_no", "cells", "error")
 
 
 def _layout_rows(t: Tables) -> DataFrame:

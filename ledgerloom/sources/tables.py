@@ -18,11 +18,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables under one folder."""
+    """Lazy accessors for the input tables under one folder; ``own`` tables take the place of stored ones."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **own: DataFrame):
         self.spark = spark
         self.root = root
+        self.__dict__.update(own)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
