@@ -1,121 +1,116 @@
 """Packing documents into training windows that keep a mixture of sources.
 
-Every source is a queue of documents.  Deficit round-robin visits the queues
-in turn: each visit adds the source's share of a window to its deficit, and
-the source may place as many tokens as it has saved up.  The stream of pieces
-is cut into windows of ``WINDOW`` tokens, so deficits carry over from one
-window to the next.
-
-Groups of documents are packed in parallel.  What earlier groups placed of each
-source is known from their token counts, so a group starts with the deficits
-that packing them one after another would have left.  Only the last window of
-a group is padded.
+Every source is a queue of documents.  Deficit round-robin fills one window of
+``WINDOW`` tokens after another: each window adds the source's share of it to
+its deficit, and the source that lags most goes first.  What a source gets too
+much or too little in one window is made up in the next ones.
+
+Groups of documents are packed in parallel.  A group places all its documents,
+so its sources' rates follow from what it holds of them: all sources then last
+as long in the group as in the whole corpus, and no window makes up for another
+group.  Long documents are dealt to groups in stretches, so none fills a group.
+Only the last window of a group is padded.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from heapq import heapify, heappop, heapreplace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ledgerloom.llm import tokens as tk
 
 WINDOW = 2048
-# A source waits until it may place this many tokens, or the rest of a document.
+# A source places at least this many tokens at a time, or the rest of a document or window.
 LEAST_PIECE = 256
+# Longer documents are dealt to the groups in even stretches of at most this many tokens.
+STRETCH = 4 * WINDOW
 
 
-def round_robin(queues: dict[str, deque], shares: dict[str, float], deficits: dict[str, float]) -> Iterator[tuple[int, int, int]]:
+def round_robin(queues: dict[str, deque], shares: dict[str, float]) -> Iterator[tuple[int, int, int]]:
     """Pieces (document, first token, tokens) in the order of the stream.
 
     ``queues`` holds (document, tokens) by source.  An empty queue gives up its
     share to the others, so every token is placed.
     """
-    deficit = {s: deficits.get(s, 0.0) for s in queues}
-    room, done = WINDOW, dict.fromkeys(queues, 0)
+    deficit, done, room = dict.fromkeys(queues, 0.0), dict.fromkeys(queues, 0), WINDOW
     active = [s for s in sorted(queues) if queues[s]]
     while active:
         whole = sum(shares.get(s, 0.0) for s in active)
+        # The deficits always add up to the window's free room, also after a source has ended.
+        due = room - sum(deficit[s] for s in active)
         for s in active:
-            deficit[s] += WINDOW * (shares.get(s, 0.0) / whole if whole > 0 else 1 / len(active))
-            while queues[s]:
-                doc, size = queues[s][0]
-                left = size - done[s]
-                if deficit[s] < min(LEAST_PIECE, left):
-                    break
-                take = int(min(left, deficit[s], room))
-                yield doc, done[s], take
-                deficit[s] -= take
-                done[s] += take
-                room = room - take or WINDOW
-                if take == left:
-                    queues[s].popleft()
-                    done[s] = 0
+            deficit[s] += due * (shares.get(s, 0.0) / whole if whole > 0 else 1 / len(active))
+        # Sources without a share wait for the others to end.
+        lag = [(-deficit[s], s) for s in active if whole <= 0 or shares.get(s, 0.0) > 0]
+        heapify(lag)
+        while room and lag:
+            s = lag[0][1]
+            doc, size = queues[s][0]
+            take = min(size - done[s], room, max(int(deficit[s]), LEAST_PIECE))
+            yield doc, done[s], take
+            room -= take
+            deficit[s] -= take
+            done[s] += take
+            if done[s] == size:
+                queues[s].popleft()
+                done[s] = 0
+            if queues[s]:
+                heapreplace(lag, (-deficit[s], s))
+            else:
+                heappop(lag)
+        room = room or WINDOW
         active = [s for s in active if queues[s]]
 
 
-def _deficits(table: DataFrame, shares: dict[str, float] | None) -> DataFrame:
-    """Share and starting deficit of every source in every group, as rows (part, source, share, deficit)."""
-    counts = table.groupBy("part", "source").agg(F.sum("size").alias("n"))
-    totals = counts.groupBy("part").agg(F.sum("n").alias("all"))
-    corpus = counts.groupBy("source").agg(F.sum("n").alias("n"))
-    if shares is None:
-        every = totals.agg(F.sum("all").alias("every"))
-        corpus = corpus.join(every).select("source", (F.col("n") / F.col("every")).alias("share"))
-    else:
-        wanted = F.coalesce(*[F.when(F.col("source") == s, F.lit(float(v))) for s, v in shares.items()], F.lit(0.0))
-        corpus = corpus.select("source", wanted.alias("share"))
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    grid = totals.join(corpus).join(counts.withColumnRenamed("source", "own").withColumnRenamed("part", "of"),
-                                    (F.col("own").eqNullSafe(F.col("source"))) & (F.col("of") == F.col("part")), "left")
-    placed = F.sum(F.coalesce("n", F.lit(0))).over(earlier)
-    before = F.sum("all").over(earlier)
-    return grid.select("part", "source", "share", F.coalesce(F.col("share") * before - placed, F.lit(0.0)).alias("deficit"))
-
-
 def pack_mixture(docs: DataFrame, text: str = "text", source: str | None = "source", shares: dict[str, float] | None = None,
                  tokenizer: str | None = None) -> DataFrame:
     """Pieces of all documents in windows of ``WINDOW`` tokens.
 
-    ``shares`` gives each source's part of every window; without it the
-    corpus' own proportions hold.  One row for each piece: ``row`` (the
-    document's other columns), ``start`` (its document's tokens before it),
-    ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence,
-    and ``ids`` as little-endian 32-bit integers.  Null texts and sources are
-    an empty text and a source of their own.  An empty table gives no pieces.
+    ``shares`` gives each source's part of every window for as long as the
+    sources last; without it the corpus' own proportions hold.
+
+    One row for each piece: ``row`` (the document's other columns), ``start``
+    (its document's tokens before it), ``length``, ``doc_tokens``,
+    ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian
+    32-bit integers.  Null texts and sources are an empty text and a source of
+    their own.  An empty table gives no pieces.
     """
     path = tokenizer or tk.default_tokenizer()
-    table, kind = tk.token_groups(docs, text, source, path)
-    row = table.schema["row"]
-    state = _deficits(table, shares)
-    both = table.select("part", "row", "source", "tokens", "size", "id", F.lit(None).cast("double").alias("share"),
-                        F.lit(None).cast("double").alias("deficit")).unionByName(state, allowMissingColumns=True)
-    out = StructType([row, *[StructField(c, LongType()) for c in ("start", "length", "doc_tokens", "sequence_id", "offset")],
+    table, kind = tk.token_groups(docs, text, source, path, STRETCH)
+    table = table.withColumn("source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    wanted = None if shares is None else {"" if s is None else f"={s}": float(v) for s, v in shares.items()}
+    if wanted:
+        # At most one row for each entry of ``shares``.
+        held = table.filter(F.col("source").isin(list(wanted))).groupBy("source").agg(F.sum(F.octet_length("tokens"))).collect()
+        wanted = {s: wanted[s] / n for s, n in held}
+    out = StructType([table.schema["row"], *[StructField(c, LongType()) for c in ("start", "length", "doc_tokens", "sequence_id", "offset")],
                       StructField("ids", BinaryType())])
 
     def pack(group: pa.Table) -> pa.Table:
-        share, deficit, queues = {}, {}, {}
-        names = ["" if s is None else f"={s}" for s in group["source"].to_pylist()]
-        sizes, starts = group["size"].to_pylist(), group["share"].to_pylist()
-        for i in np.argsort(group["id"].fill_null(-1).to_numpy(), kind="stable").tolist():
-            if sizes[i] is None:
-                share[names[i]], deficit[names[i]] = starts[i], group["deficit"][i].as_py()
-            else:
-                queues.setdefault(names[i], deque()).append((i, sizes[i]))
-        pieces = np.array(list(round_robin(queues, share, deficit)), dtype=np.int64).reshape(-1, 3)
+        names, firsts, tokens = group["source"].to_pylist(), group["first"].to_numpy(), group["tokens"]
+        sizes = pc.binary_length(tokens).to_numpy() // np.dtype(kind).itemsize
+        queues, rates = {}, {}
+        for i in np.lexsort((firsts, group["id"].to_numpy())).tolist():
+            queues.setdefault(names[i], deque()).append((i, int(sizes[i])))
+        for s, queue in queues.items():
+            rates[s] = sum(n for _, n in queue) * (1.0 if wanted is None else wanted.get(s, 0.0))
+        pieces = np.array(list(round_robin(queues, rates)), dtype=np.int64).reshape(-1, 3)
         doc, first, length = pieces.T
         stream = np.cumsum(length) - length
-        tokens, part = group["tokens"], group["part"][0].as_py()
+        part = group["part"][0].as_py()
         ids = [np.frombuffer(tokens[d].as_buffer(), kind)[s : s + n].astype("<u4") for d, s, n in pieces.tolist()]
-        return pa.table([group["row"].take(pa.array(doc)), pa.array(first), pa.array(length), group["size"].take(pa.array(doc)),
+        return pa.table([group["row"].take(pa.array(doc)), pa.array(firsts[doc] + first), pa.array(length), group["size"].take(pa.array(doc)),
                          pa.array((part << 32) + stream // WINDOW), pa.array(stream % WINDOW), tk.binary_array(ids)], names=out.names)
 
-    return both.groupBy("part").applyInArrow(pack, out)
+    return table.groupBy("part").applyInArrow(pack, out)
 
 
 def document_packing(spark: SparkSession, root: str) -> DataFrame:

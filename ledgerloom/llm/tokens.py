@@ -146,12 +146,14 @@ def token_column(path: str, kind: str):
     return encode
 
 
-def token_groups(docs: DataFrame, text: str, source: str | None, path: str) -> tuple[DataFrame, str]:
+def token_groups(docs: DataFrame, text: str, source: str | None, path: str, stretch: int | None = None) -> tuple[DataFrame, str]:
     """Stored table of every document's ids, dealt into groups of about ``GROUP_TOKENS`` tokens.
 
     Columns: ``row`` (all columns but the text), ``source``, ``tokens``,
     ``size`` (their number) and ``part`` (the group).  A null text is empty
-    and has the end-of-text id alone.
+    and has the end-of-text id alone.  With ``stretch``, longer documents are
+    dealt in even stretches of at most so many tokens: ``tokens`` holds one of
+    them, and ``first`` is the number of the document's tokens before it.
     """
     kind = id_type(path)
     width = np.dtype(kind).itemsize
@@ -162,4 +164,10 @@ def token_groups(docs: DataFrame, text: str, source: str | None, path: str) -> t
                         .withColumn("id", F.monotonically_increasing_id()), "tokens")
     total = table.agg(F.sum("size")).first()[0] or 0
     groups = max(1, -(-total // GROUP_TOKENS))
-    return table.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups))), kind
+    if stretch is None:
+        return table.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups))), kind
+    step = F.ceil(F.col("size") / F.ceil(F.col("size") / stretch))
+    cuts = F.transform(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, step), lambda first: F.struct(
+        first.alias("first"), F.substring("tokens", (first * width + 1).cast("int"), (step * width).cast("int")).alias("tokens")))
+    dealt = table.select("row", "source", "size", "id", F.inline(cuts))
+    return dealt.withColumn("part", F.pmod(F.xxhash64("id", "first"), F.lit(groups))), kind

@@ -143,6 +143,30 @@ def test_ids_and_packing_round_trip(docs):
     assert all(tuple(x for s in sorted(whole[i]) for x in whole[i][s]) == ids for i, ids in unique)
 
 
+def test_single_windows_keep_the_mixture(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "GROUP_TOKENS", 60_000)
+    monkeypatch.setattr(mixture_packing, "STRETCH", 500)
+    # One source holds half of all tokens, much of it in one long text; ten small ones hold the rest.
+    texts = [("big", 150_000), *[("big", 100)] * 3500, *[(f"s{k % 10}", 100) for k in range(5000)]]
+    table = spark.createDataFrame([(i, s, "7 " * n) for i, (s, n) in enumerate(texts)], "doc_id long, source string, text string")
+
+    def windows(shares=None):
+        pieces = mixture_packing.pack_mixture(table, shares=shares).select("row.doc_id", "row.source", "sequence_id", "length").collect()
+        assert sum(p["length"] for p in pieces) > 500_000
+        held = {}
+        for p in pieces:
+            held.setdefault(p["sequence_id"], Counter())[p["source"]] += p["length"]
+        full = [w["big"] / 2048 for w in held.values() if w.total() == 2048]
+        assert len({i >> 32 for i in held}) > 10 and len(held) - len(full) <= len({i >> 32 for i in held})
+        return np.array(full)
+
+    got = windows()
+    assert got.min() > 0.25 and got.max() < 0.75
+    # At a quarter of each window, the source outlasts the others: a third of all tokens remain for windows of its own.
+    got = windows({"big": 0.25} | {f"s{k}": 0.075 for k in range(10)})
+    assert got.min() > 0.05 and 0.55 < np.mean(got < 0.5) < 0.75
+
+
 def test_best_fit_takes_the_tightest_row():
     free = bestfit_packing.FreeSpace(100)
     for row, space in enumerate((40, 7, 100, 12)):
