@@ -8,6 +8,9 @@ phrases wins.
 Texts are parsed whole, in stretches of ``STRETCH`` bytes that advance side by
 side; a phrase ends with its stretch, for every language alike.  A character that
 the labelled text lacks counts as one more phrase.
+
+The labelled text is a sample: ``SAMPLE_BYTES`` for each language, in short
+passages from all over ``SAMPLE_DOCUMENTS`` different texts.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -26,6 +29,8 @@ STRETCH = 256
 # The model is fitted on this much text of so many labelled documents for each language.
 SAMPLE_BYTES = 24_000
 SAMPLE_DOCUMENTS = 80
+# Longer texts give passages of at most this many bytes.
+PASSAGE_BYTES = 100
 NO_LANGUAGE = "und"
 
 # Letters count without case; all other ASCII characters are one space.
@@ -104,24 +109,40 @@ class Languages:
         return out
 
 
-def fit_languages(labelled: DataFrame, text: str, language: str, key: str) -> Languages:
-    """Learn from a bounded sample: the documents of each language with the lowest hashes of ``key``.
+def fit_languages(labelled: DataFrame, text: str, language: str) -> Languages:
+    """Learn from a bounded sample: the texts of each language with the lowest hashes.
 
-    The sample is chosen by hashes alone, so no other text is sorted or moved.
-    Repeated rows count once.
+    Equal texts of a language count once.  Each text gives an equal part of
+    ``SAMPLE_BYTES``: all of it if it is no longer than that, or else passages
+    at hashed positions, one in each of as many even sections of the text.  The
+    sample is chosen by hashes alone, so no other text is sorted or moved.
     """
     known = labelled.filter(labelled[language].isNotNull() & (F.length(labelled[text]) > 0)).select(
-        labelled[language].alias("language"), labelled[text].alias("text"), F.xxhash64(labelled[key]).alias("rank"))
+        labelled[language].alias("language"), labelled[text].cast("binary").alias("text"), F.xxhash64(labelled[text]).alias("rank"))
     ranks = known.groupBy("language", "rank").agg(F.lit(1).alias("one"))
     nth = F.row_number().over(Window.partitionBy("language").orderBy("rank"))
-    # At most SAMPLE_DOCUMENTS rows of two short values for each language of the model, so it is safe to broadcast.
-    chosen = F.broadcast(ranks.withColumn("nth", nth).filter(F.col("nth") <= SAMPLE_DOCUMENTS).select("language", "rank"))
-    start = F.min(F.substring("text", 1, SAMPLE_BYTES)).alias("text")
+    first = ranks.withColumn("nth", nth).filter(F.col("nth") <= SAMPLE_DOCUMENTS)
+    # At most SAMPLE_DOCUMENTS rows of three short values for each language of the model, so it is safe to broadcast.
+    chosen = F.broadcast(first.select("language", "rank", F.count("*").over(Window.partitionBy("language")).alias("texts")))
+    part = F.floor(F.lit(SAMPLE_BYTES) / F.col("texts"))
+    passages = known.join(chosen, ["language", "rank"]).select("language", "rank", _passages(F.col("text"), F.col("rank"), part).alias("passages"))
     samples: dict[str, list[bytes]] = {}
-    for r in known.join(chosen, ["language", "rank"], "left_semi").groupBy("language", "rank").agg(start).orderBy("language", "rank").collect():
-        samples.setdefault(r["language"], []).append(r["text"].encode())
+    for r in passages.groupBy("language", "rank").agg(F.min("passages").alias("passages")).orderBy("language", "rank").collect():
+        samples.setdefault(r["language"], []).extend(map(bytes, r["passages"]))
     names = sorted(samples)
-    return Languages(names, [parse_table(b" ".join(x[: SAMPLE_BYTES // len(samples[n]) + 1] for x in samples[n])) for n in names])
+    return Languages(names, [parse_table(b" ".join(samples[n])) for n in names])
+
+
+def _passages(text: Column, seed: Column, part: Column) -> Column:
+    """Passages from all over a binary text, ``part`` bytes together, or the whole text if it is no longer."""
+    size, count = F.octet_length(text), F.ceil(part / PASSAGE_BYTES)
+    length, section = F.floor(part / count), F.floor(size / count)
+
+    def passage(i: Column) -> Column:
+        start = F.floor(i * size / count) + F.pmod(F.xxhash64(seed, i), section - length + 1)
+        return F.substring(text, (start + 1).cast("int"), length.cast("int"))
+
+    return F.when(size <= part, F.array(text)).otherwise(F.transform(F.sequence(F.lit(0).cast("long"), count - 1), passage))
 
 
 def language_column(session: SparkSession, model: Languages):
@@ -162,6 +183,6 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     held_out = F.coalesce(F.crc32(docs["doc_id"].cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    model = fit_languages(docs.filter(~held_out), "text", "lang", "doc_id")
+    model = fit_languages(docs.filter(~held_out), "text", "lang")
     found = docs.select("doc_id", held_out.alias("held_out"), language_column(spark, model)(docs["text"]).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")

@@ -221,6 +221,21 @@ def test_phrases_equal_greedy_parsing():
         assert model.phrases(block)[0, 0] == n
 
 
+def test_languages_are_learnt_from_whole_texts(spark, monkeypatch):
+    # Made-up languages: all texts open with one passage, and a third of the rows are copies of one text.
+    opening, samples = "0 shared opening " * 60, []
+    monkeypatch.setattr(language_id, "parse_table", lambda sample: samples.append(sample) or np.zeros(0))
+    rows = [(name, opening + f"{name}{i:03d} " * 1000) for name in ("aa", "bb") for i in [*range(100), *[7] * 50]]
+    table = spark.createDataFrame([*rows, ("cc", "short"), ("cc", "short"), ("cc", None), (None, "none")], "lang string, text string")
+    assert language_id.fit_languages(table, "text", "lang").names == ["aa", "bb", "cc"]
+    assert samples[2] == b"short"
+    for name, sample in zip((b"aa", b"bb"), samples):
+        found = Counter(re.findall(name + rb"\d{3}", sample))
+        assert 0.9 * language_id.SAMPLE_BYTES < len(sample) < 1.1 * language_id.SAMPLE_BYTES
+        assert len(found) == language_id.SAMPLE_DOCUMENTS and max(found.values()) < 60
+        assert sample.count(b"shared") * 17 < len(sample) / 3
+
+
 def test_held_out_accuracy(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     found = language_id.document_languages(spark, root).filter("held_out").join(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang"), "doc_id")
