@@ -7,7 +7,8 @@ length, is the document's quality, which a logistic curve turns into the
 probability of label 1.
 
 Labels exist for documents only, so all lines of a document are trained with its
-label.
+label.  Repeated rows are scored alike, an empty table gives no scores, and no other
+column of the table is read.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ledgerloom.llm import textscan as ts
+from ledgerloom.operators.common import materialize
 
 # The field is fitted on up to so many labelled documents, half of either label where there are enough.
 SAMPLE_DOCUMENTS = 3000
+# A labelled text in that sample has at most so many bytes and lines; all other texts are scored whole.
+SAMPLE_BYTES = 50_000
+SAMPLE_LINES = 1000
 STEPS = 200
 PREDICT_AT = 0.3
 
@@ -157,15 +162,21 @@ def fit_field(texts: list[str], labels: list[int]) -> LineField:
     return LineField(x[:-1], float(x[-1]), float(curve[0]), float(curve[1]))
 
 
-def fit_documents(docs: DataFrame, text: str, label: str, key: str) -> LineField:
-    """Fit on a bounded sample: the labelled documents with the lowest hashes of ``key``, by label."""
-    texts, labels = [], []
+def fit_documents(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str) -> LineField:
+    """Fit on a bounded sample: the labelled documents with the lowest hashes of ``key``, by label.
+
+    Only texts of at most ``SAMPLE_BYTES`` and ``SAMPLE_LINES`` are taken.  The
+    sample is chosen from keys alone, and then its texts are fetched.
+    """
+    fits = (F.octet_length(text) <= SAMPLE_BYTES) & (F.size(F.split(text, "\n")) <= SAMPLE_LINES)
+    usable = docs.select(key, fits.alias("fits")).filter("fits").join(labels.select(key, label), key).select(key, label)
+    usable, picked = materialize(usable.distinct(), "labelled"), []
     for value in (0, 1):
-        own = docs.filter((docs[label] == value) & docs[text].isNotNull())
-        rows = own.select(docs[text].alias("text"), F.xxhash64(docs[key]).alias("rank")).orderBy("rank", "text").limit(SAMPLE_DOCUMENTS // 2).collect()
-        texts += [r["text"] for r in rows]
-        labels += [value] * len(rows)
-    return fit_field(texts, labels)
+        picked += usable.filter(F.col(label) == value).orderBy(F.xxhash64(key), key).limit(SAMPLE_DOCUMENTS // 2).collect()
+    # The table of picked keys has at most SAMPLE_DOCUMENTS rows.
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(picked, usable.schema))
+    rows = docs.select(key, text).filter(fits).join(chosen, key).dropDuplicates([key]).collect() if picked else []
+    return fit_field([r[text] for r in rows], [r[label] for r in rows])
 
 
 def quality_column(session: SparkSession, field: LineField):
@@ -189,6 +200,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = lambda d: F.coalesce(F.crc32(d["doc_id"].cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality").filter("quality is not null").dropDuplicates(["doc_id"])
     known = labels.filter(~held_out(labels))
-    field = fit_documents(docs.join(known, "doc_id"), "text", "quality", "doc_id")
+    field = fit_documents(docs, known, "text", "quality", "doc_id")
     scored = docs.select("doc_id", held_out(docs).alias("held_out"), quality_column(spark, field)(docs["text"]).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= PREDICT_AT).cast("int"))

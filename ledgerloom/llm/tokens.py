@@ -1,19 +1,18 @@
 """Token ids of whole texts, stored once for the packing operators.
 
 The tokenizer is a byte-level BPE file that splits text at white space before
-it merges.  A text can therefore be cut before any single space between two
-visible characters without changing its ids.  Each task encodes every distinct
-piece once and looks the others up, which gives the same ids as encoding the
-whole text.  The file's vocabulary is applied by the faster of the two public
-BPE libraries; the strings of special tokens are ordinary text.
+it merges.  A long text can therefore be cut before any single space between two
+visible characters without changing its ids.  A worker keeps the vocabulary, but
+nothing of the texts.  The file's vocabulary is applied by the faster of the two
+public BPE libraries; the strings of special tokens are ordinary text.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from ledgerloom.llm import textscan as ts
 from ledgerloom.operators.common import materialize
 
 END_OF_TEXT = 1
-REMEMBERED = 600_000
+# Texts of more characters are encoded in stretches of about this many.
+STRETCH_CHARACTERS = 1 << 20
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Rows that are packed together hold about this many tokens.
 GROUP_TOKENS = 4_000_000
 
-_VISIBLE = ts.byte_class((0x21, 0x7E))
-
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -54,66 +52,23 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Encodes blocks of texts and remembers the ids of their pieces."""
+    """Ids of whole texts; long ones are encoded in stretches, so that the working memory stays bounded."""
 
     def __init__(self, path: str):
         self.tokenizer = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=read_vocabulary(path), special_tokens={})
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.bounds = np.zeros(1, np.int64)
-
-    def pieces(self, t: ts.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Byte ranges of the pieces, and the first piece of each text."""
-        b = t.buf[: t.used]
-        at = np.flatnonzero(b[2:-1] == 32) + 2
-        # A visible neighbour is ASCII, or a two-byte letter that starts with C3: no white space does.
-        left = _VISIBLE[b[at - 1]] | ((b[at - 1] >= 0x80) & (b[at - 2] == 0xC3))
-        right = _VISIBLE[b[at + 1]] | (b[at + 1] == 0xC3)
-        begins = np.zeros(t.used, dtype=bool)
-        begins[at[left & right]] = True
-        begins[t.starts[t.ends > t.starts]] = True
-        starts = np.flatnonzero(begins)
-        text = np.searchsorted(t.starts, starts, side="right") - 1
-        ends = np.minimum(np.append(starts[1:], t.used), t.ends[text])
-        return starts, ends, np.searchsorted(starts, np.append(t.starts, t.used))
-
-    def encode(self, t: ts.Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts of a block, and the bounds of each text."""
-        starts, ends, first = self.pieces(t)
-        hashes = t.hashes(starts, ends)
-        order = np.argsort(hashes)
-        ranked = hashes[order]
-        fresh = np.append(True, ranked[1:] != ranked[:-1])[: len(order)]
-        place = np.empty(len(order), np.int64)
-        place[order] = np.cumsum(fresh) - 1
-        keys, sample = ranked[fresh].tolist(), order[fresh]
-        if len(self.places) + len(keys) > REMEMBERED:
-            self.forget()
-        known = list(map(self.places.get, keys))
-        new = [i for i, k in enumerate(known) if k is None]
-        if new:
-            raw, encode = t.buf.tobytes(), self.tokenizer.encode_ordinary
-            some = sample[new]
-            found = [encode(raw[a:b].decode()) for a, b in zip(starts[some].tolist(), ends[some].tolist())]
-            for i in new:
-                self.places[keys[i]] = known[i] = len(self.places)
-            self._store(found)
-        at = np.array(known, dtype=np.int64)[place]
-        begin, size = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
-        total = np.concatenate([[0], np.cumsum(size)])
-        return self.ids[np.repeat(begin - total[:-1], size) + np.arange(total[-1])], total[first]
-
-    def _store(self, found: list[list[int]]) -> None:
-        """Append the ids of new pieces, in the order in which they got their places."""
-        bounds = self.bounds[-1] + np.cumsum(list(map(len, found)))
-        self.bounds = np.concatenate([self.bounds, bounds])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-
-
-@lru_cache(maxsize=2)
+
+    def encode(self, text: str, kind: str) -> np.ndarray:
+        """Ids of the text and the end-of-text id."""
+        parts, at = [], 0
+        while at < len(text):
+            cut = BETWEEN_WORDS.search(text, at + STRETCH_CHARACTERS)
+            end = cut.start() if cut else len(text)
+            parts.append(np.array(self.tokenizer.encode_ordinary(text[at:end]), kind))
+            at = end
+        return np.concatenate([*parts, np.array([END_OF_TEXT], kind)])
+
+
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     return Encoder(path)
 
@@ -135,13 +90,7 @@ def token_column(path: str, kind: str):
 
     @F.arrow_udf(BinaryType())
     def encode(text: pa.Array) -> pa.Array:
-        parts = []
-        for t in ts.blocks(text):
-            ids, bounds = encoder(path).encode(t)
-            ids = np.insert(ids, bounds[1:], END_OF_TEXT).astype(kind)
-            bounds = bounds + np.arange(t.size + 1)
-            parts += [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        return binary_array(parts)
+        return binary_array([encoder(path).encode(x.as_py() or "", kind) for x in text])
 
     return encode
 
