@@ -3,9 +3,9 @@
 A statement is ``(date, fund_code, bank_code, kind)``.  File tests that the
 banks' conventions define as "the name contains the date" are turned into
 equi-joins: every candidate date token is extracted from each name and
-parsed, the statement joins on ``(bank_code, date)``, and the exact text
-tests run as filters on the joined pairs.  So no statement is ever compared
-with files of another day.
+parsed.  "The name contains the account" becomes one as well: names are cut into
+all pieces that are as long as some fund's token at that bank (``files_of_funds``).
+So no statement is ever compared with files of another fund or day.
 """
 
 from __future__ import annotations
@@ -95,28 +95,53 @@ def _name_tokens(files: DataFrame) -> DataFrame:
     return out
 
 
-def name_test(bank: Column, kind: Column, date: Column, filename: Column, fund: Column, account: Column) -> Column:
-    """The exact name tests of MS, GS, SAXO and EDB statements (case-sensitive except extensions)."""
+def fund_tokens(accounts: DataFrame) -> DataFrame:
+    """(bank_code, fund_code, token): the text that names a fund in its files at a bank.
+
+    GS uses the first word of the upper-cased fund name, EDB the whole name with
+    underscores, and the other banks the account.
+    """
+    pairs = enrich(accounts.select("fund_code", "bank_code").distinct(), accounts)
+    token = (
+        F.when(F.col("bank_code") == "GS", F.get(F.split(F.trim(F.upper("fund")), " "), 0))
+        .when(F.col("bank_code") == "EDB", F.regexp_replace(collapse_spaces(F.col("fund")), " ", "_"))
+        .otherwise(F.col("account"))
+    )
+    return pairs.select("bank_code", "fund_code", token.alias("token")).where(F.col("token").isNotNull())
+
+
+def files_of_funds(files: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``files`` with the ``fund_code`` of every fund whose token their name contains.
+
+    A name gives one row for each distinct piece of it that is as long as a
+    token of its bank, and the pieces join the tokens by equality.  So the
+    work grows with the files, not with funds times files.
+    """
+    lengths = tokens.groupBy("bank_code").agg(F.collect_set(F.length("token")).alias("lengths"))
+    name = F.col("filename")
+
+    def pieces(size: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(name) - size + 1))
+        return F.transform(starts, lambda at: name.substr(at, size))
+
+    cut = files.join(lengths, "bank_code").withColumn("token", F.explode(F.array_distinct(F.flatten(F.transform("lengths", pieces)))))
+    return cut.join(tokens, ["bank_code", "token"]).select(*files.columns, "fund_code")
+
+
+def name_test(bank: Column, kind: Column, date: Column, filename: Column) -> Column:
+    """The date and kind tests of MS, GS, SAXO and EDB file names (case-sensitive except extensions)."""
     def has_date(layout: str) -> Column:
         return filename.contains(F.date_format(date, layout))
 
-    ms = (
-        has_date("yyyyMMdd") & filename.contains(account)
-        & F.when(kind == config.CASH, filename.contains(config.KIND_TOKENS[("MS", config.CASH)]))
-        .otherwise(filename.contains(config.KIND_TOKENS[("MS", config.COLLATERAL)]))
-    )
-    first_word = F.get(F.split(F.trim(F.upper(fund)), " "), 0)
-    gs = (
-        has_date("dd_MMM_yyyy") & filename.contains(first_word)
-        & F.when(
-            kind == config.CASH,
-            filename.startswith(config.KIND_TOKENS[("GS", config.CASH)]) & _ext_is(filename, "xls", "xlsx"),
-        ).otherwise(filename.startswith(config.KIND_TOKENS[("GS", config.COLLATERAL)]) & _ext_is(filename, "pdf"))
-    )
-    saxo = has_date("dd-MM-yyyy") & filename.contains(config.KIND_TOKENS[("SAXO", config.CASH)]) & filename.contains(account)
-    edb = has_date("yyyyMMdd") & filename.contains(F.regexp_replace(collapse_spaces(fund), " ", "_"))
+    ms = has_date("yyyyMMdd") & F.when(kind == config.CASH, filename.contains(config.KIND_TOKENS[("MS", config.CASH)])).otherwise(
+        filename.contains(config.KIND_TOKENS[("MS", config.COLLATERAL)]))
+    gs = has_date("dd_MMM_yyyy") & F.when(
+        kind == config.CASH,
+        filename.startswith(config.KIND_TOKENS[("GS", config.CASH)]) & _ext_is(filename, "xls", "xlsx"),
+    ).otherwise(filename.startswith(config.KIND_TOKENS[("GS", config.COLLATERAL)]) & _ext_is(filename, "pdf"))
+    saxo = has_date("dd-MM-yyyy") & filename.contains(config.KIND_TOKENS[("SAXO", config.CASH)])
     return (
-        F.when(bank == "MS", ms).when(bank == "GS", gs).when(bank == "SAXO", saxo).when(bank == "EDB", edb)
+        F.when(bank == "MS", ms).when(bank == "GS", gs).when(bank == "SAXO", saxo).when(bank == "EDB", has_date("yyyyMMdd"))
         .otherwise(F.lit(False))
     )
 
@@ -126,25 +151,21 @@ def match_by_name(expected: DataFrame, files: DataFrame, accounts: DataFrame) ->
 
     Output: (date, fund_code, bank_code, kind, file_id, filename).
     """
-    st = enrich(expected.where(F.col("bank_code").isin(*config.NAME_DATE_LAYOUTS)), accounts)
-    toks = _name_tokens(files.select("file_id", "bank_code", "filename"))
-    pairs = st.join(toks, (st["bank_code"] == toks["bank_code"]) & (st["date"] == toks["token_date"]), "inner")
-    ok = name_test(st["bank_code"], F.col("kind"), F.col("date"), F.col("filename"), F.col("fund"), F.col("account"))
-    return pairs.where(F.coalesce(ok, F.lit(False))).select(
-        "date", "fund_code", st["bank_code"], "kind", "file_id", "filename"
-    ).distinct()
+    dated = files_of_funds(_name_tokens(files.select("file_id", "bank_code", "filename")), fund_tokens(accounts))
+    pairs = expected.select(*KEY).join(dated.withColumnRenamed("token_date", "date"), ["bank_code", "fund_code", "date"])
+    ok = name_test(F.col("bank_code"), F.col("kind"), F.col("date"), F.col("filename"))
+    return pairs.where(F.coalesce(ok, F.lit(False))).select(*KEY, "file_id", "filename").distinct()
 
 
-def _ubs_files(files: DataFrame, token: str) -> DataFrame:
+def _ubs_files(files: DataFrame, accounts: DataFrame, token: str) -> DataFrame:
+    """(file_id, filename, fund_code): workbooks of UBS whose name has ``token`` and the fund's account."""
     f = F.col("filename")
-    return files.where((F.col("bank_code") == "UBS") & f.contains(token) & _ext_is(f, "xls", "xlsx")).select(
-        "file_id", "filename"
-    )
+    own = files.where((F.col("bank_code") == "UBS") & f.contains(token) & _ext_is(f, "xls", "xlsx"))
+    return files_of_funds(own.select("file_id", "bank_code", "filename"), fund_tokens(accounts)).drop("bank_code")
 
 
-def _ubs_statements(expected: DataFrame, accounts: DataFrame, kind: str) -> DataFrame:
-    st = expected.where((F.col("bank_code") == "UBS") & (F.col("kind") == kind))
-    return enrich(st, accounts).select("date", "fund_code", "account")
+def _ubs_statements(expected: DataFrame, kind: str) -> DataFrame:
+    return expected.where((F.col("bank_code") == "UBS") & (F.col("kind") == kind)).select("date", "fund_code")
 
 
 def match_by_header_date(expected: DataFrame, files: DataFrame, sheet_rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -153,18 +174,15 @@ def match_by_header_date(expected: DataFrame, files: DataFrame, sheet_rows: Data
     Output: (date, fund_code, file_id, filename).
     """
     layout = config.UBS_HEADER_DATE_LAYOUT
-    cand = _ubs_files(files, config.KIND_TOKENS[("UBS", config.CASH)])
+    cand = _ubs_files(files, accounts, config.KIND_TOKENS[("UBS", config.CASH)])
     top = sheet_rows.where(F.col("row_no").isin(0, 1)).select("file_id", F.get(F.col("cells"), 0).alias("c0"))
     tok = F.regexp_extract(F.col("c0"), r"^([A-Za-z]{3} \d{1,2}, \d{4})", 1)
     dated = (
         top.join(cand, "file_id", "inner")
-        .select("file_id", "filename", "c0", F.try_to_date(tok, layout).alias("token_date"))
-        .where(F.col("token_date").isNotNull())
+        .select("file_id", "filename", "fund_code", "c0", F.try_to_date(tok, layout).alias("date"))
     )
-    st = _ubs_statements(expected, accounts, config.CASH)
-    pairs = st.join(dated, st["date"] == dated["token_date"], "inner")
-    ok = F.col("filename").contains(F.col("account")) & F.col("c0").startswith(F.date_format("date", layout))
-    return pairs.where(F.coalesce(ok, F.lit(False))).select("date", "fund_code", "file_id", "filename").distinct()
+    pairs = _ubs_statements(expected, config.CASH).join(dated, ["date", "fund_code"])
+    return pairs.where(F.col("c0").startswith(F.date_format("date", layout))).select("date", "fund_code", "file_id", "filename").distinct()
 
 
 def match_by_sheet_name(expected: DataFrame, files: DataFrame, sheet_rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -173,17 +191,14 @@ def match_by_sheet_name(expected: DataFrame, files: DataFrame, sheet_rows: DataF
     Output: (date, fund_code, file_id, filename).
     """
     layout = config.UBS_SHEET_DATE_LAYOUT
-    cand = _ubs_files(files, config.KIND_TOKENS[("UBS", config.COLLATERAL)])
+    cand = _ubs_files(files, accounts, config.KIND_TOKENS[("UBS", config.COLLATERAL)])
     sheets = sheet_rows.where((F.col("row_no") == 0) & F.col("sheet_name").isNotNull()).select(
         "file_id", "sheet_name"
     ).distinct()
     dated = sheets.join(cand, "file_id", "inner").select(
-        "file_id", "filename", "sheet_name", F.try_to_date(F.right("sheet_name", F.lit(8)), layout).alias("token_date")
-    ).where(F.col("token_date").isNotNull())
-    st = _ubs_statements(expected, accounts, config.COLLATERAL)
-    pairs = st.join(dated, st["date"] == dated["token_date"], "inner")
-    ok = F.col("filename").contains(F.col("account")) & F.col("sheet_name").endswith(F.date_format("date", layout))
-    return pairs.where(F.coalesce(ok, F.lit(False))).select("date", "fund_code", "file_id", "filename").distinct()
+        "file_id", "filename", "fund_code", "sheet_name", F.try_to_date(F.right("sheet_name", F.lit(8)), layout).alias("date"))
+    pairs = _ubs_statements(expected, config.COLLATERAL).join(dated, ["date", "fund_code"])
+    return pairs.where(F.col("sheet_name").endswith(F.date_format("date", layout))).select("date", "fund_code", "file_id", "filename").distinct()
 
 
 # ---------------------------------------------------------------- manifest
