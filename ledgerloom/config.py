@@ -105,6 +105,9 @@ UBS_MARKER_FIELDS = (
     "net_excess_deficit",
 )
 
+# Why a statement's file gives no ledger rows, in the order in which the reasons are looked for.
+FAILURE_REASONS = ("decode_error", "no_table", "no_marker", "no_allowed_row", "unconvertible_row", "null_operand")
+
 # Characters that make up box-drawing border lines of PDF text.
 BOX_DRAWING_CHARS = "┌┐└┘╞╡═╬─│"
 

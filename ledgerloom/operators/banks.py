@@ -5,9 +5,9 @@ per statement, with fund, account, entity and the chosen ``file_id``), the
 raw rows of the chosen files and the per-date rate maps, and returns:
 
 * ``rows``   -- ledger rows tagged with the statement key, and
-* ``checks`` -- one row per statement that the layout rejects
-  (``failed = true``), used by the statement status and kept out of the
-  ledger.
+* ``checks`` -- the statements that the layout rejects, each with a
+  ``reason`` (``config.FAILURE_REASONS``), used by the statement status and kept
+  out of the ledger.
 
 The statement table is small next to the file rows (one row per file), so
 each adapter is a scan of the file rows joined to it on ``file_id``.
@@ -53,8 +53,18 @@ def decode_errors(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where(F.col("error").isNotNull()).select("file_id").distinct()
 
 
+def _rejected(st: DataFrame, reason: str | Column) -> DataFrame:
+    return st.select(*KEY, (F.lit(reason) if isinstance(reason, str) else reason).alias("reason"))
+
+
 def _error_checks(st: DataFrame, errors: DataFrame) -> DataFrame:
-    return st.join(errors, "file_id", "left_semi").select(*KEY, F.lit(True).alias("failed"))
+    return _rejected(st.join(errors, "file_id", "left_semi"), "decode_error")
+
+
+def first_reasons(checks: DataFrame) -> DataFrame:
+    """One row per rejected statement, with the first of its reasons."""
+    place = F.array_position(F.array(*[F.lit(r) for r in config.FAILURE_REASONS]), F.col("reason"))
+    return checks.groupBy(*KEY).agg(F.min_by("reason", place).alias("reason"))
 
 
 def _cash_out(df: DataFrame, account: Column, bank: Column, type_: Column, currency: Column, amount: Column) -> DataFrame:
@@ -175,7 +185,7 @@ def cash_saxo(statements: DataFrame, csv_rows: DataFrame, rates: DataFrame) -> E
         data, F.col("csv_account"), F.lit(config.SAXO_BANK_NAME), F.lit(config.HELD),
         F.col("account_currency"), F.col("balance"),
     )
-    return Extracted(rows, st.where(F.lit(False)).select(*KEY, F.lit(True).alias("failed")))
+    return Extracted(rows, _rejected(st.where(F.lit(False)), "decode_error"))
 
 
 # --------------------------------------------------------------- collateral
@@ -209,7 +219,7 @@ def collateral_ms(statements: DataFrame, sheet_rows: DataFrame, errors: DataFram
         F.lit("EUR"), F.col("customer_balances"), F.col("upfront_amount"), F.col("net_mtm"), req,
         F.col("customer_balances") + req,
     )
-    no_table = st.join(best, "file_id", "left_anti").select(*KEY, F.lit(True).alias("failed"))
+    no_table = _rejected(st.join(best, "file_id", "left_anti"), "no_table")
     return Extracted(rows, no_table.unionByName(_error_checks(st, errors)))
 
 
@@ -228,7 +238,7 @@ def collateral_gs(statements: DataFrame, page_texts: DataFrame, rates: DataFrame
         data.where(ok), F.coalesce(F.col("account"), F.lit(config.DEFAULT_COLLATERAL_ACCOUNT)), F.col("entity"),
         F.col("reference_ccy"), F.col("__t"), F.col("__im"), F.col("__vm"),
     )
-    return Extracted(rows, data.where(~ok).select(*KEY, F.lit(True).alias("failed")))
+    return Extracted(rows, _rejected(data.where(~ok), "null_operand"))
 
 
 def collateral_saxo(statements: DataFrame, csv_rows: DataFrame) -> Extracted:
@@ -239,13 +249,13 @@ def collateral_saxo(statements: DataFrame, csv_rows: DataFrame) -> Extracted:
         data, F.col("csv_account"), F.lit(config.SAXO_BANK_NAME), F.col("account_currency"),
         F.col("total_equity"), F.lit(0.0), F.col("value_date_cash_balance") - F.col("total_equity"),
     )
-    return Extracted(rows, st.where(F.lit(False)).select(*KEY, F.lit(True).alias("failed")))
+    return Extracted(rows, _rejected(st.where(F.lit(False)), "decode_error"))
 
 
 def collateral_ubs(statements: DataFrame, sheet_rows: DataFrame, rates: DataFrame, errors: DataFrame) -> Extracted:
     """UBS: the Netted summary row; all five reported figures converted, four negated."""
     st = _statements(statements, "UBS", config.COLLATERAL)
-    marker = R.marker_rows(_sheet(st, sheet_rows, "ubs_collateral"))
+    marker = R.marker_rows(_sheet(st, sheet_rows, "ubs_collateral")).withColumn("marked", F.lit(True))
     data = _with_rates(st.join(marker, "file_id", "left"), rates)
     vals = {
         "__t": to_eur("collateral_held", "currency"),
@@ -263,7 +273,7 @@ def collateral_ubs(statements: DataFrame, sheet_rows: DataFrame, rates: DataFram
         data.where(ok), F.lit(config.UBS_COLLATERAL_ACCOUNT), F.lit(config.UBS_BANK_NAME), F.col("currency"),
         F.col("__t"), F.col("__im"), F.col("__vm"), F.col("__rq"), F.col("__ne"),
     )
-    failed = data.where(~ok).select(*KEY, F.lit(True).alias("failed"))
+    failed = _rejected(data.where(~ok), F.when(F.col("marked"), "null_operand").otherwise("no_marker"))
     return Extracted(rows, failed.unionByName(_error_checks(st, errors)))
 
 
@@ -301,8 +311,8 @@ def collateral_edb(statements: DataFrame, sheet_rows: DataFrame, rates: DataFram
         sums.where(ok), F.col("first_account"), F.lit(config.EDB_BANK_NAME), F.lit("EUR"), F.col("s1"),
         -F.col("s2"), F.lit(0.0), -F.col("s2"), F.col("s1") - F.col("s2"),
     )
-    none_allowed = st.join(sums.select(*TAG), TAG, "left_anti").select(*KEY, F.lit(True).alias("failed"))
-    bad = sums.where(~ok).select(*KEY, F.lit(True).alias("failed"))
+    none_allowed = _rejected(st.join(sums.select(*TAG), TAG, "left_anti"), "no_allowed_row")
+    bad = _rejected(sums.where(~ok), "unconvertible_row")
     return Extracted(rows, none_allowed.unionByName(bad).unionByName(_error_checks(st, errors)))
 
 

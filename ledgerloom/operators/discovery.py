@@ -216,16 +216,32 @@ def manifest_resolve(expected: DataFrame, manifest: DataFrame, files: DataFrame)
     return hits.join(by_name, ["bank_code", "filename"], "left").select(*KEY, "filename", "file_id")
 
 
+MANIFEST_COLUMNS = ["date", "bank_code", "fund_code", "kind", "filename", "written_at"]
+
+
+def new_choices(manifest: DataFrame, resolved: DataFrame, written_at) -> DataFrame:
+    """Manifest rows of the newly discovered statements whose key the manifest lacks."""
+    ts = written_at if isinstance(written_at, Column) else F.lit(written_at).cast("timestamp")
+    found = resolved.where(F.col("source") == "discovery").withColumn("written_at", ts).select(*MANIFEST_COLUMNS)
+    return found.join(manifest.select(*KEY).distinct(), KEY, "left_anti").select(*MANIFEST_COLUMNS)
+
+
 def manifest_insert(manifest: DataFrame, resolved: DataFrame, written_at) -> DataFrame:
     """The manifest plus one row per newly discovered key not already present (first write wins)."""
-    found = resolved.where(F.col("source") == "discovery").select(
-        "date", "bank_code", "fund_code", "kind", "filename"
-    )
-    new = found.join(manifest.select("date", "bank_code", "fund_code", "kind").distinct(),
-                     ["date", "bank_code", "fund_code", "kind"], "left_anti")
-    ts = written_at if isinstance(written_at, Column) else F.lit(written_at).cast("timestamp")
-    cols = ["date", "bank_code", "fund_code", "kind", "filename", "written_at"]
-    return manifest.select(*cols).unionByName(new.withColumn("written_at", ts).select(*cols))
+    return manifest.select(*MANIFEST_COLUMNS).unionByName(new_choices(manifest, resolved, written_at))
+
+
+def daily_choices(expected: DataFrame, files: DataFrame, accounts: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The manifest rows that daily runs add, each seeing only the files received by the end of its day.
+
+    A statement gets its file on the first day on which one passes the name
+    tests: the smallest filename of that day.  Later files change nothing, so
+    one pass over the candidates gives the same rows as one run after another.
+    """
+    received = files.select("file_id", "received_at")
+    open_ = match_by_name(expected.join(manifest.select(*KEY).distinct(), KEY, "left_anti"), files, accounts).join(received, "file_id")
+    first = open_.groupBy(*KEY).agg(F.min(F.struct(F.to_date("received_at").alias("day"), "filename")).alias("first"))
+    return first.select(*KEY, "first.filename", F.date_add("first.day", 1).cast("timestamp").alias("written_at")).select(*MANIFEST_COLUMNS)
 
 
 # ------------------------------------------------------------- resolution

@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date_literal
-from ledgerloom.operators.common import balanced_partitions, materialize, null_safe_keys
+from ledgerloom.operators.common import balanced_partitions, materialize, null_safe_keys, read_if_written
 from ledgerloom.schemas import history_schema, ledger_columns
 
 PARTITIONS = ["fund_code", "month"]
@@ -42,24 +41,14 @@ def read_history(spark: SparkSession, path: str, kind: str, fund_code: str | Non
     return df
 
 
-def _written(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was ever written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return None
-        raise
-
-
 def _replacements(path: str) -> str:
     return f"{path.rstrip('/')}-replaced"
 
 
 def _stored(spark: SparkSession, path: str, kind: str) -> DataFrame | None:
     """The stored rows that count at ``path``: of a replaced fund, those of its last replacement and later."""
-    rows = _written(spark, path, history_schema(kind))
-    replaced = _written(spark, _replacements(path), "fund_code string, since long")
+    rows = read_if_written(spark, path, history_schema(kind))
+    replaced = read_if_written(spark, _replacements(path), "fund_code string, since long")
     if rows is None or replaced is None:
         return rows
     since = replaced.groupBy("fund_code").agg(F.max("since").alias("since"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import config
 from ledgerloom.functions import fx
+from ledgerloom.functions.dates import as_date_literal
 from ledgerloom.operators import banks, discovery, history
 from ledgerloom.operators import rows as R
 from ledgerloom.operators.common import materialize, union_all
@@ -69,7 +70,7 @@ def chosen_rows(sheet_rows: DataFrame, statements: DataFrame, kind: str) -> Data
 
 
 def extract(t: Tables, kind: str, statements: DataFrame, rates: DataFrame, codes=config.BANKS) -> tuple[DataFrame, DataFrame]:
-    """Run the layouts of the banks ``codes`` for ``kind``; returns (tagged rows, failed statements).
+    """Run the layouts of the banks ``codes`` for ``kind``; returns (tagged rows, failed statements with their ``reason``).
 
     Only the tables that these layouts need are read.  For several banks, the
     cell rows of the chosen files are read from ``sheet_rows`` once and written
@@ -97,7 +98,7 @@ def extract(t: Tables, kind: str, statements: DataFrame, rates: DataFrame, codes
                                                        "file_id", "left_semi"))
         parts.append(banks.cash_saxo(statements, csv_rows, rates) if kind == config.CASH else banks.collateral_saxo(statements, csv_rows))
     rows = union_all([p.rows for p in parts], banks.tagged_columns(kind))
-    failed = union_all([p.checks for p in parts], [*KEY, "failed"]).groupBy(*KEY).agg(F.lit(True).alias("failed"))
+    failed = banks.first_reasons(union_all([p.checks for p in parts], [*KEY, "reason"]))
     if kind == config.COLLATERAL:
         rows = banks.without_negative_zero(rows, MEASURES)
     return rows, failed
@@ -110,17 +111,28 @@ class Resolution(NamedTuple):
     codes: tuple[str, ...]  # banks of the run
 
 
-def resolve_run(t: Tables, start, end, kinds=config.KINDS, codes=config.BANKS, funds: list[str] | None = None) -> Resolution:
+def snapshot_rates(t: Tables, dates: DataFrame, day) -> DataFrame:
+    """The rates of one ``day`` for all the given dates."""
+    wanted = dates.sparkSession.range(1).select(as_date_literal(day).alias("rate_date"))
+    found = fx.rate_maps(fx.daily_rates(t.fx_quotes, wanted)).first()  # one rate for each currency
+    rates = F.create_map(*[F.lit(x) for pair in sorted((found["rates"] if found else {}).items()) for x in pair])
+    return dates.select(F.col("date").alias("rate_date")).distinct().withColumn("rates", rates.cast("map<string,double>"))
+
+
+def resolve_run(t: Tables, start, end, kinds=config.KINDS, codes=config.BANKS, funds: list[str] | None = None,
+                rate_day=None) -> Resolution:
     """Expected statements, their chosen files and the rates of their dates, computed once per run.
 
     ``codes`` and ``funds`` (fund codes; None means all) limit the run to some banks and funds.
+    With ``rate_day``, all amounts are converted at that day's rates.
     """
     exp = expected(t, start, end, kinds).where(F.col("bank_code").isin(*codes))
     if funds is not None:
         exp = exp.where(F.col("fund_code").isin(*funds))
     res = discovery.resolve_files(exp, t.statement_files, t.sheet_rows, t.file_manifest, t.bank_accounts, codes)
     st = materialize(discovery.enrich(res, t.bank_accounts), "statements")
-    return Resolution(exp, st, rate_table(t, st), tuple(codes))
+    rates = rate_table(t, st) if rate_day is None else snapshot_rates(t, st, rate_day)
+    return Resolution(exp, st, rates, tuple(codes))
 
 
 def statement_batch(t: Tables, kind: str, start, end, run: Resolution | None = None, store: bool = False) -> Batch:
@@ -144,11 +156,12 @@ def statement_batch(t: Tables, kind: str, start, end, run: Resolution | None = N
             *KEY,
             F.col("file_id").cast("long").alias("file_id"),
             F.when(F.col("file_id").isNull(), "missing")
-            .when(F.col("failed"), "failed")
+            .when(F.col("reason").isNotNull(), "failed")
             .when(F.coalesce(F.col("n"), F.lit(0)) == 0, "empty")
             .otherwise("ok").alias("status"),
-            F.when(F.col("file_id").isNotNull() & F.col("failed").isNull(), F.coalesce("n", F.lit(0)))
+            F.when(F.col("file_id").isNotNull() & F.col("reason").isNull(), F.coalesce("n", F.lit(0)))
             .otherwise(F.lit(0)).cast("long").alias("rows"),
+            "reason",
         )
     )
     return Batch(accepted, status)
@@ -203,6 +216,22 @@ def statement_status(spark: SparkSession, root: str, start=None, end=None, kinds
     return union_all(parts, [*KEY, "file_id", "status", "rows"])
 
 
+def statement_status_by_reason(spark: SparkSession, root: str, start=None, end=None, kinds=config.KINDS) -> DataFrame:
+    """Why each failed statement failed: the first of ``config.FAILURE_REASONS`` that holds.
+
+    A file of any bank that could not be decoded counts as ``decode_error``.
+    """
+    prepare(spark)
+    t = Tables(spark, root)
+    start, end = default_range(t, start, end)
+    run = resolve_run(t, start, end, kinds)
+    failed = union_all([statement_batch(t, k, start, end, run).status for k in kinds], [*KEY, "file_id", "status", "reason"]).where(
+        F.col("status") == "failed")
+    unread = banks.decode_errors(t.sheet_rows).withColumn("unread", F.lit(True))
+    return failed.join(unread, "file_id", "left").select(
+        *KEY, "file_id", F.when(F.col("unread"), "decode_error").otherwise(F.col("reason")).alias("reason"))
+
+
 def statement_file_resolve(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """The one file chosen for each expected statement, and whether the manifest chose it."""
     prepare(spark)

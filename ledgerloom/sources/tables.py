@@ -25,6 +25,11 @@ class Tables:
         self.root = root
         self.__dict__.update(own)
 
+    def replaced(self, **own: DataFrame) -> Tables:
+        """The same tables with some others in their place."""
+        kept = {k: v for k, v in vars(self).items() if isinstance(v, DataFrame)}
+        return Tables(self.spark, self.root, **kept | own)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -50,7 +50,7 @@ def test_ms_table_keeps_signs(spark):
     out = banks.collateral_ms(_st(spark, "MS", [1, 2], table_page=1), grid, _errors(spark, grid))
     assert _measures(out.rows) == [(1000.0, -200.0, None, -200.0, 800.0)]
     assert [r["file_id"] for r in out.rows.collect()] == [1]
-    assert {r["fund_code"] for r in out.checks.collect()} == {"HV"}
+    assert [(r["fund_code"], r["reason"]) for r in out.checks.collect()] == [("HV", "no_table")]
     assert out.rows.first()["currency"] == "EUR"
 
 
@@ -64,7 +64,7 @@ def test_gs_text_converts_and_negates(spark):
     out = banks.collateral_gs(_st(spark, "GS", [1, 2]), pages, _rates(spark))
     assert _measures(out.rows) == [(800.0, -200.0, 100.0, -100.0, 700.0)]
     assert out.rows.first()["currency"] == "USD"
-    assert out.checks.count() == 1
+    assert [r["reason"] for r in out.checks.collect()] == ["null_operand"]
 
 
 def test_saxo_uses_account_currency(spark):
@@ -81,10 +81,11 @@ def test_ubs_marker_row(spark):
         (1, "Collateral 20240102", None, 0, 1, ["Netted", None, "EUR", "50", None, "200", "250", "1000", "0", "-700"], None),
         (1, "Collateral 20240102", None, 0, 2, ["Netted again", None, "EUR", "1", None, "1", "1", "1", "1", "1"], None),
         (2, "Collateral 20240102", None, 0, 0, ["No marker", "1"], None),
+        (3, "Collateral 20240102", None, 0, 0, ["Netted", "SEK", "1", "1", "1", "1", "1", "1"], None),
     ])
-    out = banks.collateral_ubs(_st(spark, "UBS", [1, 2]), grid, _rates(spark), _errors(spark, grid))
+    out = banks.collateral_ubs(_st(spark, "UBS", [1, 2, 3]), grid, _rates(spark), _errors(spark, grid))
     assert _measures(out.rows) == [(1000.0, -200.0, -50.0, -250.0, 700.0)]
-    assert out.checks.count() == 1
+    assert sorted(r["reason"] for r in out.checks.collect()) == ["no_marker", "null_operand"]
 
 
 def test_edb_sums_per_description(spark):
@@ -106,7 +107,7 @@ def test_edb_sums_per_description(spark):
     assert [(r["total"], r["im"], r["vm"], r["requirement"], r["net_excess"], r["account"]) for r in got] == [
         (1000.0, -200.0, 0.0, -200.0, 800.0, "A-1")
     ]
-    assert out.checks.count() == 2
+    assert sorted(r["reason"] for r in out.checks.collect()) == ["no_allowed_row", "unconvertible_row"]
 
 
 def test_negative_zero_written_as_zero(spark):
@@ -118,4 +119,5 @@ def test_negative_zero_written_as_zero(spark):
 def test_decode_error_fails_statement(spark):
     grid = _grid(spark, [(1, None, None, None, -1, None, "BadZipFile: File is not a zip file")])
     out = banks.collateral_ubs(_st(spark, "UBS", [1]), grid, _rates(spark), _errors(spark, grid))
-    assert out.rows.count() == 0 and out.checks.count() >= 1
+    assert out.rows.count() == 0
+    assert [r["reason"] for r in banks.first_reasons(out.checks).collect()] == ["decode_error"]
