@@ -30,20 +30,26 @@ class Rule:
     """A credential: ``head``, then at least ``least`` characters of the class ``tail``, as many as follow.
 
     A shorter tail is a match as well, so the text is not searched again from
-    inside it, but it is no credential.
+    inside it, but it is no credential.  What ``rest`` matches behind the tail
+    belongs to the credential, too.
     """
 
     kind: str
     head: str
     tail: str
     least: int
+    rest: str = ""
 
 
+# The lines of a key, which may be cut short or have their line breaks written as \n, and its last line.
+KEY_BODY = (r"(?:(?:\s|\\[rn])++(?:[A-Za-z0-9+/=]{16,}+|(?:Proc-Type|DEK-Info):[^\r\n]*+))*+"
+            r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]*+(?:\s|\\[rn])*+-----END [A-Z ]*PRIVATE KEY-----)?")
+
 RULES = (
     Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 6),
     Rule("access", "AKIA", "[A-Z0-9]", 16),
     Rule("hex", "", "[0-9a-f]", 24),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5, KEY_BODY),
     Rule("code_host", "gh[oprsu]_", "[A-Za-z0-9]", 36),
     Rule("chat_bot", "xox[abprs]-", "[A-Za-z0-9-]", 10),
 )
@@ -246,7 +252,7 @@ def matched_texts(auto: Automaton, texts: ts.Texts) -> np.ndarray:
 def text_spans(values: pa.Array, rules: tuple[Rule, ...] = RULES) -> list[list[tuple[str, int, int]]]:
     """Spans (kind, start, end) of every text, by start and then in the order of the rules."""
     auto = _compiled(rules)
-    finders = [re.compile(f"{r.head}({r.tail}+)", re.ASCII) for r in rules]
+    finders = [re.compile(f"{r.head}({r.tail}+){r.rest}", re.ASCII) for r in rules]
     out: list[list] = [[] for _ in range(len(values))]
     for texts in ts.blocks(values):
         found = matched_texts(auto, texts)
@@ -292,7 +298,8 @@ def mask_secrets(docs: DataFrame, text: str = "text", length: str | None = None)
     """Replace every credential by its kind in brackets; all documents and columns stay.
 
     ``length`` names a column that holds the number of characters, which is
-    then counted anew.  Null texts stay null.
+    then counted anew.  Null texts stay null, repeated rows are masked alike, and an
+    empty table stays empty.
     """
     out = docs.withColumn(text, masked_text(docs[text]))
     return out.withColumn(length, F.length(text).cast(docs.schema[length].dataType)) if length else out

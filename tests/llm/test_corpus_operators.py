@@ -117,6 +117,17 @@ def test_secrets_equal_plain_expressions():
         assert [(s, e) for kind, s, e in got if kind in ("assign", "access", "hex")] == [(s, e) for s, _, e in want]
 
 
+def test_nothing_of_a_private_key_is_left(spark):
+    # A made-up key: whole, with written line breaks, encrypted, and cut short.
+    lines = ["".join(RANDOM.choice("ABCxyz019+/") for _ in range(64)) for _ in range(9)] + ["Qk9=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = ["before " + "\n".join([begin, *lines, end]) + "\nand the words after", "before " + "\\n".join([begin, *lines, end]) + " and the words after",
+             "before " + "\r\n".join([begin, "Proc-Type: 4,ENCRYPTED", "", *lines, end]) + " and the words after",
+             "before " + "\n".join([begin, *lines[:-1]]) + "\nand the words after"]
+    masked = secret_scan.mask_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [" ".join(r["text"].split()) for r in masked] == ["before [private_key] and the words after"] * 4
+
+
 def test_ids_and_packing_round_trip(docs):
     plain = Tokenizer.from_file(tokens.default_tokenizer())
     plain.encode_special_tokens = True
