@@ -76,7 +76,9 @@ def test_passages_equal_a_plain_search(spark, docs, monkeypatch):
         assert Counter(map(tuple, got)) == Counter(map(hit, stored))
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+def test_near_duplicates_equal_all_pairs(docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 100)
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 3000)
     rows = [(r["doc_id"], r["text"]) for r in docs.select("doc_id", "text").collect()]
     sets = []
     for _, t in rows:
