@@ -7,12 +7,25 @@ or the longest single text, and not the batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+# The C library's call that returns freed memory to the system, where it has one.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give back what Arrow and the C library keep of freed memory.
+
+    Spark reuses its Python workers, so an idle one would hold the peak of its last task.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
 
 _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -113,13 +126,14 @@ def column(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(values: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
-    """Cut a text column into blocks of whole texts of about ``block_bytes``."""
+    """Cut a text column into blocks of whole texts of about ``block_bytes``; freed memory is given back at the end."""
     raw, off = column(values)
     n, i = len(off) - 1, 0
     while i < n:
         j = max(i + 1, int(np.searchsorted(off, off[i] + block_bytes, side="right")) - 1)
         yield Texts(raw, off[i : j + 1], i, lower)
         i = j
+    release_memory()
 
 
 def windows(h: np.ndarray, width: int) -> np.ndarray:

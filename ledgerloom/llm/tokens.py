@@ -2,8 +2,8 @@
 
 The tokenizer is a byte-level BPE file that splits text at white space before
 it merges.  A long text can therefore be cut before any single space between two
-visible characters without changing its ids.  A worker keeps the vocabulary, but
-nothing of the texts.  The file's vocabulary is applied by the faster of the two
+visible characters without changing its ids.  A task reads the vocabulary once and
+frees it at its end.  The file's vocabulary is applied by the faster of the two
 public BPE libraries; the strings of special tokens are ordinary text.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from ledgerloom.llm.textscan import release_memory
 from ledgerloom.operators.common import materialize
 
 END_OF_TEXT = 1
@@ -68,11 +69,6 @@ class Encoder:
         return np.concatenate([*parts, np.array([END_OF_TEXT], kind)])
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 def id_type(path: str) -> str:
     """Smallest unsigned type for the ids of the tokenizer, as a NumPy type name."""
     return "<u2" if len(read_vocabulary(path)) <= 1 << 16 else "<u4"
@@ -89,8 +85,12 @@ def token_column(path: str, kind: str):
     """Function of a text column: its ids and the end-of-text id, as bytes of type ``kind``."""
 
     @F.arrow_udf(BinaryType())
-    def encode(text: pa.Array) -> pa.Array:
-        return binary_array([encoder(path).encode(x.as_py() or "", kind) for x in text])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(path)
+        for text in batches:
+            yield binary_array([encoder.encode(x.as_py() or "", kind) for x in text])
+        del encoder
+        release_memory()
 
     return encode
 

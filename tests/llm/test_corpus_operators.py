@@ -156,6 +156,14 @@ def test_ids_and_packing_round_trip(docs):
     assert all(tuple(x for s in sorted(whole[i]) for x in whole[i][s]) == ids for i, ids in unique)
 
 
+def test_freed_memory_is_given_back():
+    texts = pa.array(["memory " * 2000] * 2000)
+    assert sum(t.size for t in ts.blocks(texts)) == 2000
+    del texts
+    ts.release_memory()
+    assert pa.default_memory_pool().bytes_allocated() < 20_000_000
+
+
 def test_single_windows_keep_the_mixture(spark, monkeypatch):
     monkeypatch.setattr(tokens, "GROUP_TOKENS", 60_000)
     monkeypatch.setattr(mixture_packing, "STRETCH", 500)
