@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries and adaptive execution
 # (runtime broadcast of small join sides, skew-join splitting, partition
-# coalescing).
+# coalescing), and batches for Python workers bounded by bytes, since texts
+# and payloads differ widely in length.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
