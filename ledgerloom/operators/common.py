@@ -41,7 +41,8 @@ def null_safe_keys(left: DataFrame, right: DataFrame, columns: list[str]) -> Col
     return cond
 
 
-def ordinal_within(df: DataFrame, keys: list[str], order: str, out: str, bucket_rows: int = 4096) -> DataFrame:
+def ordinal_within(df: DataFrame, keys: list[str], order: str, out: str, bucket_rows: int = 4096,
+                   ties: list[str] | None = None) -> DataFrame:
     """0-based position of each row within its ``keys`` group, by ``order`` (a number).
 
     A group may be very large, so the position is computed in two levels:
@@ -49,14 +50,14 @@ def ordinal_within(df: DataFrame, keys: list[str], order: str, out: str, bucket_
     aggregation counts each bucket, a window over the (small) bucket counts
     gives each bucket's offset, and a window over one bucket numbers its
     rows.  No task ever holds more than one bucket of a group.
-    Ties in ``order`` are numbered in an arbitrary but stable way.
+    Rows equal in ``order`` are numbered by the columns ``ties``, or in any order without them.
     """
     b = "__bucket"
     with_bucket = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_rows)))
     counts = with_bucket.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))
     w_off = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("__n").over(w_off), F.lit(0)).alias("__off"))
-    w_row = Window.partitionBy(*keys, b).orderBy(order)
+    w_row = Window.partitionBy(*keys, b).orderBy(order, *(ties or []))
     return (
         with_bucket.join(offsets, [*keys, b], "inner")
         .withColumn(out, (F.col("__off") + F.row_number().over(w_row) - 1).cast("int"))

@@ -110,6 +110,26 @@ def test_workbook_round_trip(spark):
     assert [r["error"] is not None for r in cells if r["file_id"] == 9] == [True]
 
 
+def test_one_large_fund_is_exported_in_order(spark):
+    days = [dt.date(2024, 1, 1 + i % 3) for i in range(9000)]
+    df = spark.createDataFrame([("HV", d, float(i), None if i % 2 else "a<b") for i, d in enumerate(days)] + [("WR", None, 1.0, "x")],
+                               "fund_code string, date date, amount double, note string")
+    out = workbooks.export_groups(df, ["fund_code"], ["date", "amount", "note"], max_rows=4000).orderBy("group_key", "part").collect()
+    assert [(r["name"], r["rows"]) for r in out] == [("HV_000.xlsx", 4000), ("HV_001.xlsx", 4000), ("HV_002.xlsx", 1000), ("WR_000.xlsx", 1)]
+    rows = [cells for r in out[:3] for _, n, cells in workbooks.decode_first_sheet(bytes(r["content"])) if n]
+    assert [c[0] for c in rows] == sorted(map(str, days))
+    assert sorted((float(c[1]), c[2]) for c in rows if c[2]) == [(float(i), "a<b") for i in range(0, 9000, 2)]
+
+
+def test_damaged_sheet_gives_one_error_and_no_rows(spark):
+    # Made-up workbook whose sheet breaks off after many rows.
+    writer = workbooks.WorkbookWriter("S", ["a"])
+    writer.write([[float(i)] for i in range(10_000)])
+    writer.sheet.write(b"<row")
+    files = spark.createDataFrame([(1, writer.finish())], "file_id long, content binary")
+    assert [(r["row_no"], r["error"] is not None) for r in workbooks.scan_workbooks(files).collect()] == [(-1, True)]
+
+
 def test_distinct_rows_ranked_codes_match_plain_minimum(spark):
     # Codes HV and AB share the fund name F; G has codes WR and ZZ; null rows are odd on purpose.
     rows = [

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import as_double
 from ledgerloom.functions.dates import expand_calendar
+from ledgerloom.operators import mail
+from ledgerloom.operators.common import materialize
 from ledgerloom.operators.mail import compiles
 from ledgerloom.operators.reports import content_digests
 from ledgerloom.plans import ingest, steps
+from ledgerloom.sources.tables import Tables
 
 
 def test_ingesting_a_second_day_keeps_the_first(spark, data_dir):
@@ -26,6 +29,31 @@ def test_ingesting_a_second_day_keeps_the_first(spark, data_dir):
     assert both.filter(F.col("day") == days[1]).count() > 0
 
 
+def test_large_folders_are_written_as_several_files(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "FILE_ROWS", 10)
+    rows = [("MS", dt.date(2024, 1, 2), "m", f"id{i}", "s", "a@b.example", dt.datetime(2024, 1, 2)) for i in range(100)]
+    rows += [("GS", dt.date(2024, 1, 3), "m", "only", None, None, dt.datetime(2024, 1, 3)), ("GS", None, "m", "undated", None, None, None)]
+    routed = spark.createDataFrame(rows, "counterparty string, day date, mailbox string, message_id string, subject string, "
+                                         "sender_email string, received_at timestamp")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ingest.write_archive(routed, path)
+    kept = ingest.read_archive(spark, path)
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+        map(tuple, routed.select(*[F.col("sender_email") if c == "sender" else c for c in ingest.ARCHIVE_COLUMNS]).collect()), key=repr)
+    assert kept.filter("counterparty = 'MS'").select(F.input_file_name()).distinct().count() > 1
+
+
+def test_payloads_of_other_mail_are_dropped_before_any_shuffle(spark, data_dir):
+    tables = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    routed = materialize(ingest.routed_messages(tables.mail_pages, tables.mail_attachments, tables.routing_rules), "routed")
+    plain = routed.join(mail.extract_attachments(tables.mail_attachments), mail.MESSAGE_KEY)
+    got = ingest.ingest_attachments(routed, tables.mail_attachments)
+    keys = [*mail.ATTACHMENT_KEY, "filename"]
+    assert sorted(map(tuple, got.select(*keys).collect())) == sorted(map(tuple, plain.select(*keys).collect()))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
 def test_numbers_with_type_suffixes_are_no_numbers(spark):
     rows = spark.createDataFrame([("12d",), ("5F",), ("1.5",), (" -2e3 ",), ("",), (None,), (".5",)], "t string")
     assert [r[0] for r in rows.select(as_double("t")).collect()] == [None, None, 1.5, -2000.0, None, None, 0.5]
