@@ -104,15 +104,25 @@ def statement_values(t: Tables, statements: DataFrame, rates: DataFrame) -> Data
 
 
 def restatement_impact(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """What each statement would be worth if the bank's latest copy of its file were read instead of the chosen one."""
+    """What each statement would be worth if the bank's latest copy of its file were read instead of the chosen one.
+
+    Both copies are read in one pass, as two statements that differ in the
+    ``latest`` part of their fund code.
+    """
     prepare(spark)
     t = Tables(spark, root)
     run = L.resolve_run(t, *L.default_range(t, start, end))
     latest = t.statement_files.groupBy("bank_code", "filename").agg(F.max_by("file_id", F.struct("received_at", "file_id")).alias("latest_file_id"))
     sent_again = materialize(run.statements.join(latest, ["bank_code", "filename"]).where("latest_file_id <> file_id"), "restated")
-    used = statement_values(t, sent_again, run.rates).withColumnRenamed("value", "used")
-    newer = statement_values(t, sent_again.withColumn("file_id", F.col("latest_file_id")), run.rates).withColumnRenamed("value", "latest")
-    return sent_again.select(*L.KEY, "file_id", "latest_file_id").join(used, L.KEY, "left").join(newer, L.KEY, "left").withColumn(
+
+    def copies(file_id: str, is_latest: bool) -> DataFrame:
+        return sent_again.withColumns({"file_id": F.col(file_id), "fund_code": F.struct("fund_code", F.lit(is_latest).alias("latest"))})
+
+    values = statement_values(t, copies("file_id", False).unionByName(copies("latest_file_id", True)), run.rates).select(
+        "date", "fund_code.*", "bank_code", "kind", "value")
+    pairs = values.groupBy(*L.KEY).agg(F.max(F.when(~F.col("latest"), F.col("value"))).alias("used"),
+                                       F.max(F.when(F.col("latest"), F.col("value"))).alias("latest"))
+    return sent_again.select(*L.KEY, "file_id", "latest_file_id").join(pairs, L.KEY, "left").withColumn(
         "difference", F.col("latest") - F.col("used"))
 
 
