@@ -38,10 +38,10 @@ _ESCAPED = r"([()\[\]{}?*+\-|^$\\.&~# \t\n\r\x0B\f])"
 
 # --------------------------------------------------------------------- scans
 
-def scan_messages(pages: DataFrame) -> DataFrame:
-    """One row per message element of every exported page (repeats kept)."""
+def scan_messages(pages: DataFrame, place: str | None = None) -> DataFrame:
+    """One row per message element of every exported page (repeats kept), with its place in the page in the column ``place``."""
     m = F.col("m")
-    return pages.select("export_id", "page_no", "mailbox", F.explode("value").alias("m")).select(
+    return pages.select("export_id", "page_no", "mailbox", F.posexplode("value").alias("at", "m")).select(
         "export_id",
         "page_no",
         "mailbox",
@@ -50,6 +50,7 @@ def scan_messages(pages: DataFrame) -> DataFrame:
         m["from"]["emailAddress"]["address"].alias("sender"),
         F.try_to_timestamp(m["receivedDateTime"]).alias("received_at"),
         m["hasAttachments"].alias("has_attachments"),
+        *([F.col("at").alias(place)] if place else []),
     )
 
 
@@ -249,10 +250,22 @@ def _filename_hits(attachments: DataFrame, rules_norm: DataFrame) -> DataFrame:
         .where(F.col("n").isNotNull() & (F.col("n") != ""))
     )
     rule_files = rules_norm.select("rule_order", F.explode("filenames").alias("rf"))
-    tagged = names.join(F.broadcast(rule_files), names["n"] == rule_files["rf"], "left")
+    tagged = names.join(rule_files, names["n"] == rule_files["rf"], "left")
     return tagged.groupBy(*MESSAGE_KEY).agg(F.collect_set("rule_order").alias("__hit_rules"))
 
 
+def _rules_by_sender(rules_norm: DataFrame, column: str, points: int) -> DataFrame:
+    """(key, rules): for each address or domain of the rules' ``column``, the valid rules that name it.
+
+    ``rank`` puts rules in their order, and the higher score of one rule first.
+    """
+    rule = F.struct(
+        F.struct("rule_order", F.lit(-points).alias("minus_score"), "counterparty").alias("rank"),
+        F.concat(F.lit("(?iU)"), "subject_pattern").alias("pattern"), (F.size("filenames") > 0).alias("names_files"))
+    keys = rules_norm.where("valid").select(F.explode(column).alias("key"), rule.alias("rule"))
+    return keys.groupBy("key").agg(F.collect_list("rule").alias("rules"))
+
+
 def route(messages: DataFrame, attachments: DataFrame, rules: DataFrame) -> DataFrame:
     """Assign each message with attachments to the first passing rule, in rule order.
 
@@ -262,42 +275,31 @@ def route(messages: DataFrame, attachments: DataFrame, rules: DataFrame) -> Data
     the message have file names.  Without a passing rule the counterparty is
     UNMATCHED with score -1.  Adds sender_email, sender_domain,
     subject_norm, counterparty and score to the message columns.
+
+    Rules are found through an index of the addresses and domains they name, so
+    a message is compared only with the rules for its sender, however many there are.
     """
     rules_norm = normalize_rules(rules)
-    compiled = sorted(rules_norm.collect(), key=lambda r: r["rule_order"])
     work = normalize_senders(filter_has_attachments(messages))
-    if any(r["filenames"] for r in compiled):
-        hits = _filename_hits(attachments, rules_norm)
-        work = work.join(hits, MESSAGE_KEY, "left")
-    else:
+    columns = work.columns
+    if rules_norm.where("valid AND size(filenames) > 0").isEmpty():
         work = work.withColumn("__hit_rules", F.lit(None).cast("array<int>"))
-
-    counterparty = None
-    score = None
-    for r in compiled:
-        if not r["valid"]:
-            continue
-        subject_ok = F.col("subject_norm").rlike("(?iU)" + r["subject_pattern"])
-        if r["filenames"]:
-            file_ok = F.col("__hit_rules").isNull() | F.array_contains(F.col("__hit_rules"), r["rule_order"])
-        else:
-            file_ok = F.lit(True)
-        for values, column, points in (
-            (r["emails"], "sender_email", config.SCORE_EMAIL),
-            (r["domains"], "sender_domain", config.SCORE_DOMAIN),
-        ):
-            if not values:
-                continue
-            cond = F.col(column).isin(*values) & subject_ok & file_ok
-            counterparty = (F.when(cond, F.lit(r["counterparty"])) if counterparty is None
-                            else counterparty.when(cond, F.lit(r["counterparty"])))
-            score = F.when(cond, F.lit(points)) if score is None else score.when(cond, F.lit(points))
-    if counterparty is None:
-        counterparty, score = F.lit(config.UNMATCHED), F.lit(config.SCORE_NONE)
     else:
-        counterparty = counterparty.otherwise(F.lit(config.UNMATCHED))
-        score = score.otherwise(F.lit(config.SCORE_NONE))
-    return work.withColumns({"counterparty": counterparty, "score": score.cast("int")}).drop("__hit_rules")
+        work = work.join(_filename_hits(attachments, rules_norm), MESSAGE_KEY, "left")
+    candidates = []
+    for names, column, points in (("emails", "sender_email", config.SCORE_EMAIL), ("domains", "sender_domain", config.SCORE_DOMAIN)):
+        index = _rules_by_sender(rules_norm, names, points).toDF(f"__{names}", f"__{names}_rules")
+        work = work.join(index, F.col(column) == F.col(f"__{names}"), "left")
+        candidates.append(F.coalesce(f"__{names}_rules", F.array().cast(index.schema[1].dataType)))
+
+    def passes(rule: Column) -> Column:
+        file_ok = ~rule["names_files"] | F.col("__hit_rules").isNull() | F.array_contains("__hit_rules", rule["rank"]["rule_order"])
+        return file_ok & F.regexp_like(F.col("subject_norm"), rule["pattern"])
+
+    first = F.array_min(F.transform(F.filter(F.concat(*candidates), passes), lambda rule: rule["rank"]))
+    return work.select(*columns, first.alias("__first")).select(
+        *columns, F.when(F.col("__first").isNull(), config.UNMATCHED).otherwise(F.col("__first.counterparty")).alias("counterparty"),
+        F.coalesce(-F.col("__first.minus_score"), F.lit(config.SCORE_NONE)).cast("int").alias("score"))
 
 
 def buckets(routed: DataFrame, input_columns: list[str]) -> DataFrame:

@@ -50,6 +50,14 @@ def test_rule_order_beats_score(spark):
     assert got == {mid: (cp, sc) for mid, _, _, _, cp, sc in CASES}
 
 
+def test_many_rules_give_the_same_result(spark):
+    msgs, atts, rules = _inputs(spark)
+    others = spark.range(3000).selectExpr(
+        "cast(id - 5000 as int)", "concat('X', id)", "array(concat('ops@other', id, '.example'))", "array()", "'cash'", "null", "null")
+    got = {r["message_id"]: (r["counterparty"], r["score"]) for r in mail.route(msgs, atts, others.union(rules).toDF(*rules.columns)).collect()}
+    assert got == {mid: (cp, sc) for mid, _, _, _, cp, sc in CASES}
+
+
 def test_rules_normalized(spark):
     _, _, rules = _inputs(spark)
     got = {r["counterparty"]: r for r in mail.normalize_rules(rules).collect()}
