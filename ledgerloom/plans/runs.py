@@ -93,6 +93,44 @@ def fund_ledger_run(spark: SparkSession, root: str, fund_code: str | None = None
     return store.read("cash", LEDGERS["cash"]).join(name, "fund", "left_semi").select(*ledger_columns("cash")).distinct()
 
 
+def add_rows(store: Store, kind: str, rows: DataFrame) -> None:
+    """Store the distinct ledger rows that a store lacks (nulls and NaN are equal), in one run."""
+    run, columns = arrival_sequence(), ledger_columns(kind)
+    store.write(kind, history.new_rows(rows.select(*columns).distinct(), store.read(kind, LEDGERS[kind]), columns), run)
+    store.commit(run)
+
+
+def compact_ledgers(store: Store) -> None:
+    """Merge the files of both ledgers, so that each fund's month lies in one file, and remove what that replaced."""
+    for kind in config.KINDS:
+        store.compact(kind, LEDGERS[kind], [F.col("fund"), F.trunc("date", "month")])
+        store.remove_replaced(kind)
+
+
+def stored_months(store: Store) -> DataFrame:
+    """Rows, EUR amount (without nulls and NaN) and files of each fund's month in a store."""
+    parts = []
+    for kind, amount in ((config.CASH, "amount_eur"), (config.COLLATERAL, "total")):
+        rows = store.read(kind, LEDGERS[kind], file="file")
+        parts.append(rows.groupBy(F.lit(kind).alias("kind"), "fund", F.trunc("date", "month").alias("month")).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.when(~F.isnan(amount), F.col(amount))).alias("eur"),
+            F.count_distinct("file.file_path").cast("int").alias("files")))
+    return parts[0].unionByName(parts[1])
+
+
+def history_compaction(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """The months of the older ledgers, stored in one run for each bank and then compacted."""
+    prepare(spark)
+    t = Tables(spark, root)
+    store = Store(spark, store_path or new_run_dir(spark, "compacted"))
+    for kind, rows in ((config.CASH, migrate.cash_rows(t.legacy_cash)),
+                       (config.COLLATERAL, migrate.known_funds(migrate.collateral_rows(t.legacy_collateral), t.bank_accounts))):
+        for (bank,) in rows.select("bank").distinct().sort("bank").collect():  # a handful of names
+            add_rows(store, kind, rows.where(F.col("bank").eqNullSafe(F.lit(bank))))
+    compact_ledgers(store)
+    return stored_months(store)
+
+
 def statement_values(t: Tables, statements: DataFrame, rates: DataFrame) -> DataFrame:
     """(statement key, value): EUR cash, or total collateral, in the ledger rows of each statement's file; null without any."""
     out = None
@@ -150,3 +188,18 @@ def attribute_changes(cash: DataFrame, t: Tables) -> DataFrame:
         "fund", "bank", "code", "date", "balance", "rate", F.col("p.date").alias("prev_date"),
         ((F.col("balance") - F.col("p.balance")) / F.col("rate")).alias("balance_effect"),
         (F.col("p.balance") / F.col("rate") - F.col("p.balance") / F.col("p.rate")).alias("fx_effect"))
+
+
+# Reference SQL (DuckDB, tables as views): the compacted months, from the older ledgers themselves.
+HISTORY_COMPACTION_SQL = """
+WITH stored AS (
+  SELECT DISTINCT 'cash' AS kind, fund, acc_number, date, bank, currency, type, amount_in_ccy AS a, amount_in_eur AS eur, NULL AS b
+  FROM legacy_cash
+  UNION ALL
+  SELECT DISTINCT 'collateral', fund, acc_number, date, bank, currency, NULL, im, total_collat, vm
+  FROM legacy_collateral WHERE fund IN (SELECT fund_name FROM bank_accounts)
+)
+SELECT kind, fund, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS rows,
+       sum(eur) FILTER (NOT isnan(eur)) AS eur, 1 AS files
+FROM stored GROUP BY ALL
+"""
