@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import prefix_trie, simhash, whitening
+from ledgerloom.llm import components, prefix_trie, simhash, whitening
 
 RANDOM = random.Random(11)
 
@@ -131,3 +131,12 @@ def test_all_values_two_bits_apart_are_linked(spark):
     few = spark.createDataFrame([signed[0], signed[700], (5,)], "value long")
     assert {frozenset(r) for r in simhash.fingerprint_links(few).collect()} == {frozenset((signed[0][0], signed[700][0]))}
     assert few.select(F.size(simhash.index_entries(F.col("value")))).first()[0] == 6
+
+
+def test_joins_of_links_collect_nothing_on_the_driver(spark):
+    links = spark.createDataFrame([(9, 8), (8, 3), (7, 3), (5, 4), (6, 5), (6, 4)], "a long, b long")
+    for larger in (True, False):
+        assert "Broadcast" not in components._star(links, larger)._jdf.queryExecution().executedPlan().toString()
+    assert set(map(tuple, components.component_roots(links).collect())) == {(9, 3), (8, 3), (7, 3), (6, 4), (5, 4)}
+    assert components._are_stars(spark.createDataFrame([(9, 3), (8, 3), (5, 4)], "a long, b long"))
+    assert not components._are_stars(spark.createDataFrame([(9, 8), (8, 3)], "a long, b long"))
