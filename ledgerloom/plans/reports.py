@@ -93,7 +93,7 @@ def migration_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     names = discovery.fund_names(t.bank_accounts).select(F.col("fund_code").alias("code"), F.col("fund").alias("name"))
     old = migrate.cash_rows(t.legacy_cash).where(F.col("date").between(start, end))
     named = old.join(names, old["fund"] == names["code"], "left").withColumn("fund", F.coalesce("name", "fund"))
-    new = L.statement_batch(t, config.CASH, start, end).rows
+    new = L.statement_batch(t, config.CASH, start, end).shared
     return rep.reconcile(named.select(*old.columns), new.select(*old.columns))
 
 
@@ -103,7 +103,7 @@ def collateral_ledger_by_currency(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     start, end = L.default_range(t)
     run = L.resolve_run(t, start, end, (config.COLLATERAL,))
-    rows = L.statement_batch(t, config.COLLATERAL, start, end, run).rows
+    rows = L.statement_batch(t, config.COLLATERAL, start, end, run).shared
     once = rows.groupBy(*ledger_columns(config.COLLATERAL)).agg(F.max(F.col("bank_code") == "SAXO").alias("in_currency"))
     return rep.collateral_by_currency(once.join(run.rates, once["date"] == run.rates["rate_date"], "left"), L.MEASURES)
 

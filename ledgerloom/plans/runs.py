@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import config
-from ledgerloom.operators import discovery, history
+from ledgerloom.operators import banks, discovery, history
 from ledgerloom.operators.common import materialize
 from ledgerloom.operators.store import Store
 from ledgerloom.plans import ledger as L
@@ -71,7 +71,7 @@ def run_fund(store: Store, t: Tables, fund_code: str, start, end, rate_day) -> N
     found, run = L.resolve_run(own, start, end, funds=[fund_code], rate_day=rate_day), arrival_sequence()
     for kind in config.KINDS:
         batch, columns = L.statement_batch(own, kind, start, end, found, store=True), ledger_columns(kind)
-        store.write(kind, history.new_rows(batch.rows.select(*columns).distinct(), store.read(kind, LEDGERS[kind]), columns, keys=["fund"]), run)
+        store.write(kind, history.new_rows(batch.shared.select(*columns).distinct(), store.read(kind, LEDGERS[kind]), columns, keys=["fund"]), run)
         store.write("status", batch.status.select(*STATUS_COLUMNS), run)
     store.write("manifest", discovery.new_choices(manifest, found.statements, dt.datetime.now(dt.timezone.utc)), run)
     store.commit(run)
@@ -135,8 +135,8 @@ def statement_values(t: Tables, statements: DataFrame, rates: DataFrame) -> Data
     """(statement key, value): EUR cash, or total collateral, in the ledger rows of each statement's file; null without any."""
     out = None
     for kind, amount in ((config.CASH, "amount_eur"), (config.COLLATERAL, "total")):
-        rows, failed = L.extract(t, kind, statements.where(F.col("kind") == kind), rates)
-        part = rows.join(failed, L.KEY, "left_anti").groupBy(*L.KEY).agg(F.sum(amount).alias("value"))
+        rows, failed = L.extract(t, kind, banks.read_together(statements.where(F.col("kind") == kind)), rates)
+        part = L.of_each_fund(rows.join(failed, L.KEY, "left_anti").groupBy(*L.KEY).agg(F.sum(amount).alias("value")))
         out = part if out is None else out.unionByName(part)
     return out
 
