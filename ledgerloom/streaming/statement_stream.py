@@ -4,7 +4,8 @@ Kept as tables under the run folder:
 
 * ``seen``    -- every statement file that has arrived (the file catalog so far);
 * ``choices`` -- per statement, the file chosen at each micro-batch that touched it;
-* ``rows``    -- the ledger rows each choice produced, tagged with its epoch.
+* ``rows``    -- the ledger rows each choice produced, tagged with its epoch; statements
+  that read a file alike share them, and ``fund_code`` lists their funds.
 
 A micro-batch finds the expected statements that a new file could serve,
 re-resolves just those against all files seen so far (so a late file or a
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom import config
-from ledgerloom.operators import discovery
+from ledgerloom.operators import banks, discovery
+from ledgerloom.operators.common import materialize
 from ledgerloom.plans import ledger as L
 from ledgerloom.schemas import INPUT_SCHEMAS, LEDGERS, ledger_columns
 from ledgerloom.sources.tables import Tables
@@ -75,11 +77,11 @@ def start(spark: SparkSession, root: str, files_dir: str, out: str, kind: str =
                 raise
             fresh = batch
         fresh.write.mode("append").parquet(seen_path)
-        affected = _affected(t, batch, s, e, kind)
+        affected = materialize(_affected(t, batch, s, e, kind), "affected")
         res = discovery.resolve_files(affected, t.statement_files, t.sheet_rows, t.file_manifest, t.bank_accounts)
-        st = discovery.enrich(res, t.bank_accounts)
+        st = materialize(discovery.enrich(res, t.bank_accounts), "statements")
         rates = L.rate_table(t, st)
-        rows, failed = L.extract(t, kind, st, rates)
+        rows, failed = L.extract(t, kind, banks.read_together(st), rates)
         accepted = rows.join(failed, KEY, "left_anti")
         affected.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{out}/choices")
         accepted.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").parquet(f"{out}/rows")
@@ -99,5 +101,8 @@ def read_result(spark: SparkSession, out: str, kind: str = config.CASH) -> DataF
             return spark.createDataFrame([], LEDGERS[kind])
         raise
     latest = choices.groupBy(*KEY).agg(F.max("epoch").alias("epoch"))
-    return rows.join(latest, [*KEY, "epoch"], "left_semi").select(*ledger_columns(kind)).distinct()
+    read = rows.select(*KEY, "epoch", F.col("fund_code").alias("codes")).distinct()
+    current = L.of_each_fund(read).join(latest, [*KEY, "epoch"], "left_semi").select(
+        *[F.col("codes").alias(c) if c == "fund_code" else c for c in KEY], "epoch").distinct()
+    return rows.join(current, [*KEY, "epoch"], "left_semi").select(*ledger_columns(kind)).distinct()
 
