@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import amounts
 from ledgerloom.operators import banks, discovery
+from ledgerloom.operators.common import append_folders
 from ledgerloom.plans import ledger
 
 DAY = dt.date(2024, 1, 3)
@@ -45,3 +46,31 @@ def test_every_date_has_the_shape_of_its_layout(spark):
     timed = F.coalesce(*[F.try_to_timestamp("s", F.lit(f"{layout} H:m:s")) for layout in amounts.DATE_LAYOUTS], plain.cast("timestamp"))
     got = rows.select("s", amounts.cast_date("s").alias("d"), plain.alias("p"), amounts.cast_timestamp("s").alias("t"), timed.alias("q")).collect()
     assert [r for r in got if r["d"] != r["p"] or r["t"] != r["q"]] == [] and sum(r["d"] is not None for r in got) == 8
+
+
+def test_rows_of_a_shared_file_are_read_once_for_all_fund_names(spark):
+    # A and B are codes of one fund; C has another name.  All read file 7, and A and B another file with the same rows.
+    funds = [("A", "Oak One"), ("B", "Oak One"), ("C", "Oak Two")]
+    rows = [(DAY, code, "GS", "cash", 7, name, f"acc {code}", "entity", 1) for code, name in funds]
+    rows += [(DAY, code, "EDB", "cash", 8, name, f"acc {code}", "entity", 1) for code, name in funds[:2]]
+    st = spark.createDataFrame(rows, "date date, fund_code string, bank_code string, kind string, file_id long, fund string, "
+                                     "account string, entity string, table_page int")
+    served = banks.first_readers(banks.read_together(st))
+    assert sorted((r["bank_code"], r["fund"], r["reader"]) for r in served.collect()) == [
+        ("EDB", "Oak One", "A"), ("GS", "Oak One", "A"), ("GS", "Oak Two", "A")]
+    cells = [(bank, file_id, amount) for bank, file_id, amount in (("GS", 7, 1.0), ("GS", 7, 1.0), ("GS", 7, None), ("EDB", 8, 1.0))]
+    read = spark.createDataFrame([(DAY, "A", b, "cash", i, "Oak One", "1", "bank", "EUR", "Held", a, 1.0, a) for b, i, a in cells],
+                                 "date date, fund_code string, bank_code string, kind string, file_id long, fund string, account string, "
+                                 "bank string, currency string, type string, amount_ccy double, fx_rate double, amount_eur double")
+    assert ledger.of_each_fund(ledger.of_each_name(read, served)).count() == 3 * 3 + 2
+    found = ledger.distinct_rows(ledger.Batch(None, None, None, read, served), "cash")
+    assert sorted((r["fund"], r["fund_code"], r["amount_ccy"] or 0.0) for r in found.collect()) == [
+        ("Oak One", "A", 0.0), ("Oak One", "A", 1.0), ("Oak Two", "C", 0.0), ("Oak Two", "C", 1.0)]
+
+
+def test_folders_of_a_small_table_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "id % 40 AS folder")
+    append_folders(rows, ["folder"], str(tmp_path / "t"))
+    files = [f.parent.name + f.name[:10] for f in (tmp_path / "t").rglob("*.parquet")]
+    assert len(files) == 40 and len({f[-5:] for f in files}) > 1
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 400
