@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.operators.common import append_folders
 from ledgerloom.plans import ingest
 from ledgerloom.schemas import INPUT_SCHEMAS
 
@@ -40,7 +41,7 @@ def start(spark: SparkSession, pages_dir: str, attachments: DataFrame, rules: Da
     def upsert(batch: DataFrame, epoch: int) -> None:
         routed = ingest.archive_rows(ingest.routed_messages(batch, attachments, rules))
         fresh = routed.join(_existing(batch.sparkSession, archive_path), ["mailbox", "message_id"], "left_anti")
-        fresh.write.mode("append").partitionBy("counterparty", "day").parquet(archive_path)
+        append_folders(fresh, ["counterparty", "day"], archive_path)
 
     writer = pages.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

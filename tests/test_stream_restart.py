@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -37,3 +38,16 @@ def test_mail_stream_goes_on_after_a_failure(spark, data_dir, monkeypatch):
     rows = sorted(map(tuple, mail_stream.read_result(spark, f"{base}/archive").collect()), key=repr)
     assert len(batches) == 4 and 0 < half < len(rows)
     assert rows == sorted(map(tuple, ingest.routed_mail_archive(spark, root).collect()), key=repr)
+
+
+def test_a_batch_writes_each_folder_of_the_archive_once(spark, data_dir):
+    t, base = Tables(spark, os.path.join(data_dir, "sf0.001")), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t.mail_pages.coalesce(1).write.parquet(f"{base}/pages")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")  # as with tables that fill every shuffle partition
+    try:
+        mail_stream.start(spark, f"{base}/pages", t.mail_attachments, t.routing_rules, f"{base}/archive", f"{base}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set(merge, "true")
+    files = [f.parent for f in Path(f"{base}/archive").rglob("*.parquet")]
+    assert len(files) == len(set(files)) > 1
