@@ -164,3 +164,15 @@ def test_append_into_existing_history_adds_only_new_rows(spark):
     assert sorted(r[0] for r in out.select("amount_ccy").collect()) == [1.0, 2.0]
     seqs = history.read_history(spark, path, "cash").groupBy("batch_seq").count().collect()
     assert sorted((r[0], r[1]) for r in seqs) == [(1, 1), (2, 1)]
+
+
+def test_one_task_writes_the_months_of_a_fund(spark, tmp_path):
+    rows = spark.range(4800).selectExpr(
+        "concat('Fund ', id % 20) AS fund", "'A1' AS account", "add_months(DATE'2023-01-02', int(id % 240 / 20)) AS date", "'Bank' AS bank",
+        "'EUR' AS currency", "'Held' AS type", "double(id) AS amount_ccy", "1D AS fx_rate", "double(id) AS amount_eur",
+        "concat('F', id % 20) AS fund_code")
+    history.write_history(rows, str(tmp_path / "h"), "cash", 1)
+    files = {(f.parent.parent.name, f.parent.name, f.name[:10]) for f in (tmp_path / "h").rglob("*.parquet")}
+    assert len(files) == 240 and len({task for _, _, task in files}) > 1
+    assert len({(fund, task) for fund, _, task in files}) == 20
+    assert history.read_history(spark, str(tmp_path / "h"), "cash").distinct().count() == 4800
