@@ -74,3 +74,15 @@ def test_folders_of_a_small_table_are_written_by_several_tasks(spark, tmp_path):
     files = [f.parent.name + f.name[:10] for f in (tmp_path / "t").rglob("*.parquet")]
     assert len(files) == 40 and len({f[-5:] for f in files}) > 1
     assert spark.read.parquet(str(tmp_path / "t")).count() == 400
+
+
+def test_expected_statements_are_not_sorted(spark):
+    accounts = spark.createDataFrame([("MS", f, f"Oak {f}", f"0{f}", "entity", 1) for f in "ABC"],
+                                     "bank_code string, fund_code string, fund_name string, account string, entity string, table_page int")
+    files = spark.createDataFrame([(1, "MS", "b.xlsx"), (2, "MS", "a.xlsx"), (3, "MS", "a.xlsx")], "file_id long, bank_code string, filename string")
+    manifest = spark.createDataFrame([(DAY, "A", "MS", "cash", "a.xlsx", 1), (DAY, "A", "MS", "cash", "b.xlsx", 2), (DAY, "B", "MS", "cash", "c.xlsx", 1)],
+                                     "date date, fund_code string, bank_code string, kind string, filename string, written_at long")
+    expected = discovery.expected_statements(accounts, DAY, DAY + dt.timedelta(days=30))
+    found = discovery.manifest_resolve(expected, manifest, files)
+    assert sorted(map(tuple, found.select("fund_code", "filename", "file_id").collect()), key=str) == [("A", "a.xlsx", 2), ("B", "c.xlsx", None)]
+    assert "ShuffledHashJoin [date" in found._jdf.queryExecution().executedPlan().toString()
