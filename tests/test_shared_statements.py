@@ -86,3 +86,11 @@ def test_expected_statements_are_not_sorted(spark):
     found = discovery.manifest_resolve(expected, manifest, files)
     assert sorted(map(tuple, found.select("fund_code", "filename", "file_id").collect()), key=str) == [("A", "a.xlsx", 2), ("B", "c.xlsx", None)]
     assert "ShuffledHashJoin [date" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_names_are_cut_on_all_cores(spark):
+    files = spark.createDataFrame([(i, "MS", f"CashActivity_{i:04}.xlsx") for i in range(20)], "file_id long, bank_code string, filename string").coalesce(1)
+    tokens = spark.createDataFrame([("MS", "A", "0007"), ("MS", "B", "001")], "bank_code string, fund_code string, token string")
+    found = discovery.files_of_tokens(files, tokens)
+    assert sorted(r["file_id"] for r in found.collect()) == [1, 7, *range(10, 20)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
