@@ -187,3 +187,11 @@ def test_one_task_writes_the_months_of_a_fund(spark, tmp_path):
     assert len(files) == 240 and len({task for _, _, task in files}) > 1
     assert len({(fund, task) for fund, _, task in files}) == 20
     assert history.read_history(spark, str(tmp_path / "h"), "cash").distinct().count() == 4800
+
+
+def test_a_stored_month_is_one_file(spark, tmp_path):
+    rows = _df(spark, [_row("F", 1.0)]).withColumn("fund_code", F.lit("HV"))
+    history.write_history(rows, str(tmp_path / "h"), "cash", 1)
+    month, = (tmp_path / "h" / "fund_code=HV").iterdir()
+    assert [f.suffix for f in month.iterdir()] == [".parquet"]
+    assert history.read_history(spark, str(tmp_path / "h"), "cash").count() == 1
