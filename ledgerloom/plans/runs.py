@@ -179,7 +179,9 @@ def attribute_changes(cash: DataFrame, t: Tables) -> DataFrame:
     Rows without an amount, or in a currency without a rate, are left out.
     """
     code = F.when(F.coalesce("currency", F.lit("")) == "", "EUR").otherwise(F.upper("currency"))
-    balances = cash.where(F.col("amount_ccy").isNotNull()).groupBy("fund", "bank", code.alias("code"), "date").agg(F.sum("amount_ccy").alias("balance"))
+    # Both the dates that need rates and the changes come from the balances, so the ledger is read once for them.
+    balances = materialize(cash.where(F.col("amount_ccy").isNotNull()).groupBy("fund", "bank", code.alias("code"), "date").agg(
+        F.sum("amount_ccy").alias("balance")), "balances")
     rated = balances.join(L.rate_table(t, balances), F.col("date") == F.col("rate_date")).withColumn("rate", F.try_element_at("rates", "code"))
     rated = rated.where("rate <> 0").select("fund", "bank", "code", "date", "balance", "rate")
     # At most one row for each day in a window.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import discovery
 from ledgerloom.operators.store import Store
@@ -117,3 +118,16 @@ def test_changes_split_into_balance_and_rate(spark, tables):
     assert sorted((r["code"], r["date"], r["balance"], r["prev_date"], r["balance_effect"], r["fx_effect"]) for r in got) == [
         ("EUR", DAY, 5.0, None, None, None), ("EUR", NEXT, 7.0, DAY, 2.0, 0.0),
         ("USD", DAY, 100.0, None, None, None), ("USD", NEXT, 150.0, DAY, 50.0, 20.0)]
+
+
+def test_changes_read_the_ledger_once(spark, tables):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    rows = spark.createDataFrame([("F", "1", d, "X", "USD", "Held", 1.0, None, None) for d in (DAY, NEXT)], runs.LEDGERS["cash"])
+    assert len(runs.attribute_changes(rows.withColumn("amount_ccy", counted.asNondeterministic()("amount_ccy")), tables).collect()) == 2
+    assert read.value == 2
