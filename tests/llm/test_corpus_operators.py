@@ -97,6 +97,18 @@ def test_near_duplicates_equal_all_pairs(docs, monkeypatch):
     assert kept.count() == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
+def test_only_blocks_of_similar_sizes_meet(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 5000)
+    sizes = {key: int(20 * 1.06**key) for key in range(100)} | {key: 7 for key in range(100, 104)}
+    sets = spark.createDataFrame([(int(key >= 100), key, key, n) for key, n in sizes.items()], "cluster long, key long, root long, n long")
+    tasks = {}
+    for r in jaccard_join.block_pairs(sets).collect():
+        tasks.setdefault((r["cluster"], r["i"], r["j"]), []).append(r["key"])
+    met = {(a, b) for keys in tasks.values() for a in keys for b in keys if a < b}
+    near = {(a, b) for a in sizes for b in sizes if a < b and (a < 100) == (b < 100) and 4 * min(sizes[a], sizes[b]) >= 3 * max(sizes[a], sizes[b])}
+    assert near <= met and all(4 * sizes[b] <= 10 * sizes[a] for a, b in met)
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for n in [*range(1, 60), 150, 400, 900]:
